@@ -15,8 +15,12 @@ from ledgerstar.operators import quality as _quality
 from ledgerstar.plans import accounts as _accounts
 from ledgerstar.plans import activity as _activity
 from ledgerstar.plans import flows as _flows
+from ledgerstar.plans import forecast as _forecast
+from ledgerstar.plans import registry as _registry
 from ledgerstar.plans import revenue as _revenue
 from ledgerstar.plans import spending as _spending
+from ledgerstar.session import job_folder
+from ledgerstar.sources.fallback import read_ledger_with_source
 from ledgerstar.sources.tables import star_tables
 
 
@@ -219,3 +223,79 @@ REFERENCE_SQL = {
     "revenue_stats": _revenue.REVENUE_STATS_SQL,
     "training_set": _revenue.TRAINING_SET_SQL,
 }
+
+
+# Revenue model and forecast. Model versions live in a registry per input folder.
+
+
+def registry_folder(spark: SparkSession, tables_dir: str) -> str:
+    return job_folder(spark, tables_dir, "models")
+
+
+def forecast_run(spark: SparkSession, tables_dir: str, extract_path: str | None = None):
+    """A forecast over the primary ledger (or its text extract when the primary is unreadable)."""
+    tables = _t(spark, tables_dir)
+    ledger, source = read_ledger_with_source(spark, f"{tables_dir}/ledger.parquet", extract_path)
+    tables = tables.with_tables(ledger=ledger)
+    return _forecast.ForecastRun(tables, registry_folder(spark, tables_dir), source=source)
+
+
+def forecast_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _forecast.forecast_grid(_t(spark, tables_dir))
+
+
+def train_revenue_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _forecast.fitted_training_set(_t(spark, tables_dir))
+
+
+def retrain_revenue_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _forecast.retrain_revenue_model(_t(spark, tables_dir), registry_folder(spark, tables_dir))
+
+
+def list_model_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _registry.list_model_versions(_t(spark, tables_dir).model_runs)
+
+
+def revert_model_version(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Re-point the registry to the version before the newest one (the newest when it is alone)."""
+    tables = _t(spark, tables_dir)
+    folder = registry_folder(spark, tables_dir)
+    _forecast.current_model(tables, folder)
+    versions = _registry.list_model_versions(_registry.run_records(spark, folder)).select("version").limit(2)
+    target = [r["version"] for r in versions.collect()][-1]
+    return _registry.revert_model_version(spark, folder, target)
+
+
+def forecast_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return forecast_run(spark, tables_dir).raw
+
+
+def forecast_calibrated(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return forecast_run(spark, tables_dir).calibrated
+
+
+def forecast_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return forecast_run(spark, tables_dir).daily()
+
+
+def revenue_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return forecast_run(spark, tables_dir).daily()
+
+
+def forecast_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return forecast_run(spark, tables_dir).summary()
+
+
+def forecast_by_operation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return forecast_run(spark, tables_dir).by_operation()
+
+
+def forecast_by_kind(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return forecast_run(spark, tables_dir).by_kind()
+
+
+def forecast_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return forecast_run(spark, tables_dir).report()
+
+
+REFERENCE_SQL["list_model_versions"] = _registry.LIST_MODEL_VERSIONS_SQL

@@ -76,12 +76,13 @@ SELECT op_id, op_name, CASE WHEN op_id IN (3, 5, 8, 10) THEN 'revenue' WHEN op_i
 """
 
 
-def day_summary(daily: DataFrame, days_in_period: int | None, amount: str = "amount") -> DataFrame:
+def day_summary(daily: DataFrame, days_in_period: int | None, amount: str = "amount",
+                fail_on_zero: bool = True) -> DataFrame:
     """Total, mean per day, best and worst day (earliest on ties) of a daily series.
 
     The mean divides by ``days_in_period`` calendar days, or by the number of
-    rows when it is None. Fails at run time when the series is empty or sums
-    to zero, instead of reporting a zero month.
+    rows when it is None. With ``fail_on_zero`` the job fails at run time when
+    the series is empty or sums to zero, instead of reporting a zero month.
     """
     a = F.col(amount)
     agg = daily.agg(
@@ -91,9 +92,11 @@ def day_summary(daily: DataFrame, days_in_period: int | None, amount: str = "amo
         F.min_by(F.struct(F.col("full_date"), a), F.struct(a, F.unix_date("full_date"))).alias("worst"),
     )
     divisor = F.lit(days_in_period) if days_in_period is not None else F.col("n_days")
-    ok = (F.col("n_days") > 0) & F.coalesce(F.col("s") != 0, F.lit(False))
-    guard = F.when(ok, F.lit(True)).otherwise(F.raise_error(F.lit("no revenue in the period: refusing a zero report")))
-    return agg.filter(guard).select(
+    if fail_on_zero:
+        ok = (F.col("n_days") > 0) & F.coalesce(F.col("s") != 0, F.lit(False))
+        guard = F.when(ok, F.lit(True)).otherwise(F.raise_error(F.lit("no revenue in the period: refusing a zero report")))
+        agg = agg.filter(guard)
+    return agg.select(
         F.round("s", 2).cast("double").alias("total"),
         F.round(F.col("s") / divisor, 2).cast("double").alias("mean_daily"),
         F.col("best.full_date").alias("best_day"),
