@@ -14,12 +14,16 @@ from ledgerstar.operators import ledger as _ledger
 from ledgerstar.operators import quality as _quality
 from ledgerstar.plans import accounts as _accounts
 from ledgerstar.plans import activity as _activity
+from ledgerstar.plans import dashboards as _dashboards
 from ledgerstar.plans import flows as _flows
 from ledgerstar.plans import forecast as _forecast
 from ledgerstar.plans import registry as _registry
 from ledgerstar.plans import revenue as _revenue
 from ledgerstar.plans import spending as _spending
+from ledgerstar.plans.store import ResultStore
 from ledgerstar.session import job_folder
+from ledgerstar.sources import accounts_merge as _merge
+from ledgerstar.sources import load as _load
 from ledgerstar.sources.fallback import read_ledger_with_source
 from ledgerstar.sources.tables import star_tables
 
@@ -299,3 +303,44 @@ def forecast_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 REFERENCE_SQL["list_model_versions"] = _registry.LIST_MODEL_VERSIONS_SQL
+
+
+# Dashboards: each stores its member results below the workspace, per input folder.
+def _dashboard(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    return _dashboards.run_dashboard(_t(spark, tables_dir), name, job_folder(spark, tables_dir, "dashboards", name))
+
+
+def landing_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _dashboard(spark, tables_dir, "landing")
+
+
+def clients_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _dashboard(spark, tables_dir, "clients")
+
+
+def transactions_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _dashboard(spark, tables_dir, "transactions")
+
+
+def predictions_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    tables = _t(spark, tables_dir)
+    ledger, source = read_ledger_with_source(spark, f"{tables_dir}/ledger.parquet", None)
+    return _dashboards.run_predictions_dashboard(
+        tables.with_tables(ledger=ledger), job_folder(spark, tables_dir, "dashboards", "predictions"),
+        registry_folder(spark, tables_dir), source=source)
+
+
+# Load and merge jobs.
+def load_star_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _load.load_star_tables(_t(spark, tables_dir), job_folder(spark, tables_dir, "star"))
+
+
+def merge_account_extracts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the extracts into the accounts, store the merged table and read it back."""
+    tables = _t(spark, tables_dir)
+    merged = _merge.merge_account_extracts(tables.accounts, tables.account_extracts)
+    store = ResultStore(spark, job_folder(spark, tables_dir, "accounts_merged"))
+    run_id = store.new_run()
+    n = store.write(run_id, "accounts", merged)
+    store.commit(run_id, {"accounts": n})
+    return store.read("accounts")
