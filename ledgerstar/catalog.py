@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerstar.operators import approx as _approx
 from ledgerstar.operators import ledger as _ledger
 from ledgerstar.operators import quality as _quality
 from ledgerstar.plans import accounts as _accounts
@@ -344,3 +345,20 @@ def merge_account_extracts(spark: SparkSession, tables_dir: str) -> DataFrame:
     n = store.write(run_id, "accounts", merged)
     store.commit(run_id, {"accounts": n})
     return store.read("accounts")
+
+
+# Approximate aggregates.
+def approx_daily_active(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _approx.approx_daily_active(_t(spark, tables_dir))
+
+
+def approx_monthly_distinct_senders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _approx.approx_monthly_distinct_senders(_t(spark, tables_dir))
+
+
+def approx_ticket_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _approx.approx_ticket_quantiles(_t(spark, tables_dir))
+
+
+def approx_totals_by_flow_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _approx.approx_totals_by_flow_type(_t(spark, tables_dir))

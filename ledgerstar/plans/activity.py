@@ -19,7 +19,7 @@ from ledgerstar.plans.sql_common import BASE_CTES, DATE_ID_SQL
 WEEKDAY_NAMES = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
 
 
-def _consumer_sends(tables, dedup: bool = False) -> DataFrame:
+def consumer_sends(tables, dedup: bool = False) -> DataFrame:
     rows = ledger_rows(tables, dedup=dedup, sender=True, receiver=True)
     return (rows.withColumn("full_date", parse_date_id("date_id"))
             .filter(F.col("full_date").isNotNull() & is_consumer("sender_kind")))
@@ -32,7 +32,7 @@ def daily_active(tables) -> DataFrame:
     (date, sender) with a buyer flag, then counts per date. Repeated rows
     cannot change distinct counts, so no deduplication is needed.
     """
-    rows = _consumer_sends(tables)
+    rows = consumer_sends(tables)
     buy = F.coalesce(F.col("op_id").isin(*S.PAYMENT_OPS), F.lit(False)) & is_business("receiver_kind")
     pairs = rows.groupBy("date_id", "full_date", "sender_id").agg(F.max(buy.cast("int")).alias("buyer"))
     return pairs.groupBy("date_id", "full_date").agg(
@@ -118,7 +118,7 @@ SELECT w.weekday, w.weekday_name, m.mean_active FROM w LEFT JOIN m ON w.weekday
 
 def active_by_month(tables, year: int = 2024) -> DataFrame:
     """Distinct active consumers in each month of a year, all twelve months."""
-    rows = _consumer_sends(tables).filter(F.year("full_date") == year)
+    rows = consumer_sends(tables).filter(F.year("full_date") == year)
     counts = rows.groupBy(F.month("full_date").alias("mo")).agg(F.count_distinct("sender_id").alias("n_active"))
     months = tables.spark.range(1, 13).select(F.col("id").cast("int").alias("mo"))
     return months.join(counts, "mo", "left").select("mo", "n_active")
