@@ -340,11 +340,7 @@ def merge_account_extracts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the extracts into the accounts, store the merged table and read it back."""
     tables = _t(spark, tables_dir)
     merged = _merge.merge_account_extracts(tables.accounts, tables.account_extracts)
-    store = ResultStore(spark, job_folder(spark, tables_dir, "accounts_merged"))
-    run_id = store.new_run()
-    n = store.write(run_id, "accounts", merged)
-    store.commit(run_id, {"accounts": n})
-    return store.read("accounts")
+    return _merge.store_merged_accounts(merged, job_folder(spark, tables_dir, "accounts_merged"))
 
 
 # Approximate aggregates.

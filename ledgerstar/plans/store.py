@@ -43,9 +43,9 @@ class ResultStore:
         return f"{self.run_folder(run_id)}/{name}"
 
     def write(self, run_id: str, name: str, df: DataFrame, partition_by: list[str] | None = None) -> int:
-        """Write one result of a run (replacing a partial attempt of the same run); its row count."""
+        """Write one result into the (new) run folder; returns its row count."""
         path = self.result_folder(run_id, name)
-        writer = df.write.mode("overwrite")
+        writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)

@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerstar.plans.store import ResultStore
+
 from ledgerstar.schema import ACCOUNTS
 
 ACCOUNT_COLUMNS = [f.name for f in ACCOUNTS.fields]
@@ -34,6 +36,12 @@ def merge_account_extracts(accounts: DataFrame, extracts: DataFrame) -> DataFram
     return best.select(*[F.col(f"w.row.{c}").alias(c) for c in MERGED_COLUMNS])
 
 
-def write_merged_accounts(merged: DataFrame, out_path: str) -> None:
-    """Store the merged account table (replacing an earlier merge at that path)."""
-    merged.write.mode("overwrite").parquet(out_path)
+def store_merged_accounts(merged: DataFrame, base_dir: str) -> DataFrame:
+    """Store the merged table as a new committed version below ``base_dir`` and read it back.
+
+    Earlier versions stay in place; readers follow the latest commit.
+    """
+    store = ResultStore(merged.sparkSession, base_dir)
+    run_id = store.new_run()
+    store.commit(run_id, {"accounts": store.write(run_id, "accounts", merged)})
+    return store.read("accounts")

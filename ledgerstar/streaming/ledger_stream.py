@@ -9,22 +9,26 @@ checkpoint hands each micro-batch to ``foreachBatch``, which
 2. drops rows already ingested by earlier batches: an anti-join on the seven
    key columns (null-safe) against the stored table, restricted to the months
    the batch touches so only those partitions are read;
-3. writes the new rows to the ingested table, partitioned by value month
-   (``yyyyMM``, or ``invalid``) and batch id;
-4. writes compact per-batch state derived from the new rows only: distinct
+3. appends the new rows to the ingested table, partitioned by value month
+   (``yyyyMM``, or ``invalid``), batch id and attempt;
+4. appends compact per-batch state derived from the new rows only: distinct
    (date, consumer) activity facts, daily purchase sums, and per-month flow
-   sums with the distinct transaction ids behind them.
-
-Every write replaces exactly the partitions of its own batch id (dynamic
-partition overwrite), so a batch replayed after a failure rewrites the same
-rows instead of adding them again, and a restart resumes from the
-checkpoint. Late rows simply land in their own month or date; the final
-results aggregate the per-batch state, so they do not depend on how the input
-was cut into batches. Static dimensions are joined to each batch.
+   sums with the distinct transaction ids behind them;
+5. appends a commit record ``(batch_id, attempt)``.
+
+Readers only see committed attempts, one per batch id. A batch replayed after
+a failure writes a new attempt and commits it, so it never counts twice and
+nothing is deleted or overwritten; a restart resumes from the checkpoint.
+Late rows simply land in their own month or date; the results aggregate the
+per-batch state, so they do not depend on how the input was cut into
+batches. Static dimensions are joined to each batch.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,9 +39,20 @@ from ledgerstar.operators.ledger import account_lookup, calendar
 from ledgerstar.plans.activity import rolling_purchase_filter, with_trailing_sums
 
 INVALID_MONTH = "invalid"
-# The ingested table, read back with its partition columns' types declared.
-INGESTED = T.StructType(S.LEDGER.fields + [T.StructField("month", T.StringType()),
-                                           T.StructField("batch_id", T.LongType())])
+# Stored tables, read back with their partition columns' types declared.
+INGESTED = T.StructType(S.LEDGER.fields + [T.StructField("month", T.StringType())])
+INGESTED_FILES = T.StructType(INGESTED.fields + [T.StructField("batch_id", T.LongType()),
+                                                 T.StructField("attempt", T.StringType())])
+ACTIVE_PAIRS = T.StructType([T.StructField("date_id", T.StringType()), T.StructField("sender_id", T.StringType()),
+                             T.StructField("buyer", T.IntegerType())])
+DAILY_PURCHASES = T.StructType([T.StructField("full_date", T.DateType()),
+                                T.StructField("amount", T.DecimalType(22, 2))])
+FLOW_SUMS = T.StructType([T.StructField("yr", T.IntegerType()), T.StructField("mo", T.IntegerType()),
+                          T.StructField("flow_type", T.StringType()), T.StructField("amount", T.DecimalType(22, 2))])
+FLOW_TX = T.StructType([T.StructField("yr", T.IntegerType()), T.StructField("mo", T.IntegerType()),
+                        T.StructField("flow_type", T.StringType()), T.StructField("tx_id", T.LongType())])
+COMMITS = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("attempt", T.StringType()),
+                        T.StructField("committed_at", T.TimestampType())])
 
 
 def value_month(date_id: str = "date_id") -> F.Column:
@@ -76,12 +91,13 @@ class LedgerStream:
     def checkpoint(self) -> str:
         return f"{self.state_dir}/_checkpoint"
 
+    @property
+    def commit_path(self) -> str:
+        return f"{self.state_dir}/_batches"
+
     def state_path(self, name: str) -> str:
         return f"{self.state_dir}/state/{name}"
 
-    def read_table(self) -> DataFrame:
-        return self.spark.read.schema(INGESTED).parquet(self.table_path)
-
     # The stream.
     def source(self) -> DataFrame:
         reader = self.spark.readStream.schema(S.LEDGER)
@@ -97,63 +113,72 @@ class LedgerStream:
         if query.exception() is not None:
             raise query.exception()
 
-    def _write(self, df: DataFrame, path: str, partitions: list[str]) -> None:
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*partitions).parquet(path))
+    def _append(self, df: DataFrame, path: str, batch_id: int, attempt: str, partitions: tuple = ()) -> None:
+        out = df.withColumn("batch_id", F.lit(batch_id).cast("bigint")).withColumn("attempt", F.lit(attempt))
+        out.write.mode("append").partitionBy(*partitions, "batch_id", "attempt").parquet(path)
+
+    def committed(self) -> DataFrame:
+        """(batch_id, attempt) of the committed attempt of every processed batch."""
+        if not _exists(self.spark, self.commit_path):
+            return self.spark.createDataFrame([], "batch_id bigint, attempt string")
+        log = self.spark.read.schema(COMMITS).parquet(self.commit_path)
+        return log.groupBy("batch_id").agg(F.max_by("attempt", F.struct("committed_at", "attempt")).alias("attempt"))
+
+    def _read(self, path: str, schema: T.StructType) -> DataFrame:
+        """Rows of committed attempts only."""
+        full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType()),
+                                             T.StructField("attempt", T.StringType())])
+        if not _exists(self.spark, path):
+            return self.spark.createDataFrame([], full)
+        return self.spark.read.schema(full).parquet(path).join(self.committed(), ["batch_id", "attempt"], "left_semi")
+
+    def read_table(self) -> DataFrame:
+        return self._read(self.table_path, INGESTED)
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
+        attempt = uuid.uuid4().hex
         incoming = (batch.groupBy(*S.LEDGER_KEY).agg(F.min("loaded_at").alias("loaded_at"))
                     .withColumn("month", value_month()))
-        corrections = None
-        joined = None
-        new_rows = incoming
-        if _exists(self.spark, self.table_path):
-            stored = self.read_table().filter(F.col("batch_id") != batch_id)
-            months = incoming.select("month").distinct()
-            stored = stored.join(F.broadcast(months), "month", "left_semi").select(
-                *S.LEDGER_KEY, F.col("loaded_at").alias("stored_loaded_at"))
-            cond = [incoming[c].eqNullSafe(stored[c]) for c in S.LEDGER_KEY]
-            joined = incoming.join(stored, cond, "left").select(incoming["*"], stored["stored_loaded_at"])
-            joined = joined.persist()
-            new_rows = joined.filter(F.col("stored_loaded_at").isNull()).drop("stored_loaded_at")
-            # A copy delivered after a later-loaded one: remember its earlier loaded_at.
-            corrections = joined.filter(F.col("loaded_at") < F.col("stored_loaded_at")).select(*S.LEDGER_COLUMNS)
-        new_rows = new_rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        self._write(new_rows, self.table_path, ["month", "batch_id"])
-        if corrections is None:
-            corrections = self.spark.createDataFrame([], S.LEDGER)
-        self._write(corrections.withColumn("batch_id", F.lit(batch_id).cast("bigint")),
-                    self.state_path("earlier_copies"), ["batch_id"])
-        if joined is not None:
-            joined.unpersist()
-        fresh = self.read_table().filter(F.col("batch_id") == batch_id)
-        self._write_state(fresh, batch_id)
-
-    def _write_state(self, rows: DataFrame, batch_id: int) -> None:
+        stored = self.read_table().filter(F.col("batch_id") != batch_id)
+        months = incoming.select("month").distinct()
+        stored = stored.join(F.broadcast(months), "month", "left_semi").select(
+            *S.LEDGER_KEY, F.col("loaded_at").alias("stored_loaded_at"))
+        cond = [incoming[c].eqNullSafe(stored[c]) for c in S.LEDGER_KEY]
+        joined = incoming.join(stored, cond, "left").select(incoming["*"], stored["stored_loaded_at"]).persist()
+        new_rows = joined.filter(F.col("stored_loaded_at").isNull()).drop("stored_loaded_at")
+        self._append(new_rows, self.table_path, batch_id, attempt, ("month",))
+        # A copy delivered after a later-loaded one: remember its earlier loaded_at.
+        earlier = joined.filter(F.col("loaded_at") < F.col("stored_loaded_at")).select(*S.LEDGER_COLUMNS)
+        self._append(earlier, self.state_path("earlier_copies"), batch_id, attempt)
+        joined.unpersist()
+        fresh = (self.spark.read.schema(INGESTED_FILES).parquet(self.table_path)
+                 .filter((F.col("batch_id") == batch_id) & (F.col("attempt") == attempt)))
+        self._write_state(fresh, batch_id, attempt)
+        record = [(int(batch_id), attempt, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
+        self.spark.createDataFrame(record, COMMITS).coalesce(1).write.mode("append").parquet(self.commit_path)
+
+    def _write_state(self, rows: DataFrame, batch_id: int, attempt: str) -> None:
         parties = (rows.join(account_lookup(self.accounts, "sender", with_details=False), "sender_id", "left")
                    .join(account_lookup(self.accounts, "receiver", with_details=False), "receiver_id", "left"))
         # Distinct (date, consumer) activity facts, with a buyer flag.
         buy = F.coalesce(F.col("op_id").isin(*S.PAYMENT_OPS), F.lit(False)) & is_business("receiver_kind")
         active = (parties.filter(valid_date_id("date_id") & is_consumer("sender_kind"))
-                  .groupBy("date_id", "sender_id").agg(F.max(buy.cast("int")).alias("buyer"))
-                  .withColumn("batch_id", F.lit(batch_id)))
-        self._write(active, self.state_path("active_pairs"), ["batch_id"])
+                  .groupBy("date_id", "sender_id").agg(F.max(buy.cast("int")).alias("buyer")))
+        self._append(active, self.state_path("active_pairs"), batch_id, attempt)
         # Daily purchase sums.
         daily = (parties.withColumn("full_date", parse_date_id("date_id"))
                  .filter(F.col("full_date").isNotNull() & rolling_purchase_filter())
-                 .groupBy("full_date").agg(F.sum("amount").alias("amount"))
-                 .withColumn("batch_id", F.lit(batch_id)))
-        self._write(daily, self.state_path("daily_purchases"), ["batch_id"])
+                 .groupBy("full_date").agg(F.sum("amount").alias("amount")))
+        self._append(daily, self.state_path("daily_purchases"), batch_id, attempt)
         # Flow-type sums and the distinct transactions behind them.
         flows = (parties.join(F.broadcast(calendar(self.dates).select("date_id", "yr", "mo")), "date_id", "left")
                  .join(F.broadcast(self.operations.select("op_id")), "op_id", "left_semi")
                  .filter(F.col("op_id") != S.INTERNAL)
                  .withColumn("flow_type", flow_type("op_id", "sender_kind", "receiver_kind")))
-        sums = flows.groupBy("yr", "mo", "flow_type").agg(F.sum("amount").alias("amount")).withColumn(
-            "batch_id", F.lit(batch_id))
-        self._write(sums, self.state_path("flow_sums"), ["batch_id"])
-        txs = flows.select("yr", "mo", "flow_type", "tx_id").distinct().withColumn("batch_id", F.lit(batch_id))
-        self._write(txs, self.state_path("flow_tx"), ["batch_id"])
+        sums = flows.groupBy("yr", "mo", "flow_type").agg(F.sum("amount").alias("amount"))
+        self._append(sums, self.state_path("flow_sums"), batch_id, attempt)
+        txs = flows.select("yr", "mo", "flow_type", "tx_id").distinct()
+        self._append(txs, self.state_path("flow_tx"), batch_id, attempt)
 
     # Results after any number of batches.
     def ingested(self) -> DataFrame:
@@ -164,8 +189,7 @@ class LedgerStream:
         they are kept aside and applied here with a small join.
         """
         table = self.read_table().select(*S.LEDGER_COLUMNS, "month")
-        earlier = self.spark.read.schema(T.StructType(S.LEDGER.fields + [T.StructField("batch_id", T.LongType())])) \
-            .parquet(self.state_path("earlier_copies"))
+        earlier = self._read(self.state_path("earlier_copies"), S.LEDGER)
         earlier = earlier.groupBy(*S.LEDGER_KEY).agg(F.min("loaded_at").alias("earlier_loaded_at"))
         cond = [table[c].eqNullSafe(earlier[c]) for c in S.LEDGER_KEY]
         joined = table.join(earlier, cond, "left")
@@ -173,21 +197,21 @@ class LedgerStream:
                              F.least(table["loaded_at"], earlier["earlier_loaded_at"]).alias("loaded_at"), table["month"])
 
     def daily_active(self) -> DataFrame:
-        pairs = self.spark.read.parquet(self.state_path("active_pairs"))
+        pairs = self._read(self.state_path("active_pairs"), ACTIVE_PAIRS)
         per_pair = pairs.groupBy("date_id", "sender_id").agg(F.max("buyer").alias("buyer"))
         return per_pair.groupBy("date_id").agg(
             F.count(F.lit(1)).alias("n_active"), F.sum("buyer").cast("bigint").alias("n_buyers")).select(
             "date_id", parse_date_id("date_id").alias("full_date"), "n_active", "n_buyers")
 
     def daily_totals(self) -> DataFrame:
-        parts = self.spark.read.parquet(self.state_path("daily_purchases"))
+        parts = self._read(self.state_path("daily_purchases"), DAILY_PURCHASES)
         daily = parts.groupBy("full_date").agg(F.sum("amount").cast("double").alias("day_total"))
         return with_trailing_sums(daily).select("full_date", "day_total", "sum_14", "sum_14_lag")
 
     def flow_totals(self) -> DataFrame:
-        sums = self.spark.read.parquet(self.state_path("flow_sums")).groupBy("yr", "mo", "flow_type").agg(
+        sums = self._read(self.state_path("flow_sums"), FLOW_SUMS).groupBy("yr", "mo", "flow_type").agg(
             F.sum("amount").cast("double").alias("total"))
-        txs = self.spark.read.parquet(self.state_path("flow_tx")).groupBy("yr", "mo", "flow_type").agg(
+        txs = self._read(self.state_path("flow_tx"), FLOW_TX).groupBy("yr", "mo", "flow_type").agg(
             F.count_distinct("tx_id").alias("n_tx"))
         keys = ["yr", "mo", "flow_type"]
         cond = [sums[k].eqNullSafe(txs[k]) for k in keys]
