@@ -55,7 +55,8 @@ def revenue_categories(tables, start: str = TRAIN_START, end: str = TRAIN_END) -
 
 
 def coded_training_set(tables, op_categories, kind_categories, start=TRAIN_START, end=TRAIN_END) -> DataFrame:
-    rows = training_set(tables, start, end)
+    """Training rows with category codes; days whose amounts are all null carry no label and are left out."""
+    rows = training_set(tables, start, end).filter(F.col("label").isNotNull() & F.col("avg_amount").isNotNull())
     return rows.withColumn("op_code", category_code("op_name", op_categories)).withColumn(
         "kind_code", category_code("kind", kind_categories))
 
