@@ -304,6 +304,7 @@ def forecast_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 REFERENCE_SQL["list_model_versions"] = _registry.LIST_MODEL_VERSIONS_SQL
+REFERENCE_SQL["key_checks"] = _load.KEY_CHECKS_SQL
 
 
 # Dashboards: each stores its member results below the workspace, per input folder.
@@ -336,6 +337,10 @@ def load_star_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _load.load_star_tables(_t(spark, tables_dir), job_folder(spark, tables_dir, "star"))
 
 
+def key_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _load.key_checks(_t(spark, tables_dir))
+
+
 def merge_account_extracts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the extracts into the accounts, store the merged table and read it back."""
     tables = _t(spark, tables_dir)

@@ -45,7 +45,12 @@ def typed_dimension(tables, name: str) -> DataFrame:
 
 
 def key_checks(tables) -> DataFrame:
-    """Duplicate primary keys per dimension and orphan foreign keys (distinct keys)."""
+    """Duplicate primary keys per dimension and orphan foreign keys (distinct keys).
+
+    One row per check: ``duplicate_key:<table>.<key>`` counts key values held
+    by more than one row; ``orphan_key:<child>-><parent>`` counts distinct
+    non-null child values missing from the parent table.
+    """
     parts = []
     for name, key in PRIMARY_KEYS.items():
         dup = tables.table(name).groupBy(key).count().filter(F.col("count") > 1)
@@ -101,3 +106,27 @@ def load_star_tables(tables, out_dir: str) -> DataFrame:
     counts["load_report"] = store.write(run_id, "load_report", report)
     store.commit(run_id, counts)
     return spark.read.parquet(store.result_folder(run_id, "load_report"))
+
+
+KEY_CHECKS_SQL = """
+SELECT 'duplicate_key:accounts.account_id' AS "check", count(*) AS n
+  FROM (SELECT account_id FROM accounts GROUP BY account_id HAVING count(*) > 1)
+UNION ALL SELECT 'duplicate_key:operations.op_id', count(*)
+  FROM (SELECT op_id FROM operations GROUP BY op_id HAVING count(*) > 1)
+UNION ALL SELECT 'duplicate_key:dates.date_id', count(*)
+  FROM (SELECT date_id FROM dates GROUP BY date_id HAVING count(*) > 1)
+UNION ALL SELECT 'duplicate_key:addresses.address_id', count(*)
+  FROM (SELECT address_id FROM addresses GROUP BY address_id HAVING count(*) > 1)
+UNION ALL SELECT 'orphan_key:ledger.op_id->operations', count(DISTINCT op_id)
+  FROM ledger WHERE op_id IS NOT NULL AND op_id NOT IN (SELECT op_id FROM operations)
+UNION ALL SELECT 'orphan_key:ledger.date_id->dates', count(DISTINCT date_id)
+  FROM ledger WHERE date_id IS NOT NULL AND date_id NOT IN (SELECT date_id FROM dates)
+UNION ALL SELECT 'orphan_key:ledger.sender_id->accounts', count(DISTINCT sender_id)
+  FROM ledger WHERE sender_id IS NOT NULL AND sender_id NOT IN (SELECT account_id FROM accounts)
+UNION ALL SELECT 'orphan_key:ledger.receiver_id->accounts', count(DISTINCT receiver_id)
+  FROM ledger WHERE receiver_id IS NOT NULL AND receiver_id NOT IN (SELECT account_id FROM accounts)
+UNION ALL SELECT 'orphan_key:accounts.address_id->addresses', count(DISTINCT address_id)
+  FROM accounts WHERE address_id IS NOT NULL AND address_id NOT IN (SELECT address_id FROM addresses)
+UNION ALL SELECT 'orphan_key:accounts.signup_id->dates', count(DISTINCT signup_id)
+  FROM accounts WHERE signup_id IS NOT NULL AND signup_id NOT IN (SELECT date_id FROM dates)
+"""
