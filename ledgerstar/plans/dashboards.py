@@ -60,8 +60,12 @@ def shared_enriched(tables, store: ResultStore, run_id: str):
 
 
 def run_dashboard(tables, name: str, out_dir: str, force: bool = False,
-                  max_age_s: float = RESULT_LIFETIME_S) -> DataFrame:
-    """Compute and store one dashboard; returns (result, n_rows) per member."""
+                  max_age_s: float = RESULT_LIFETIME_S, json_copy: bool = False) -> DataFrame:
+    """Compute and store one dashboard; returns (result, n_rows) per member.
+
+    With ``json_copy`` every member is also stored as JSON lines beside its
+    Parquet folder, the record format web clients read.
+    """
     store = ResultStore(tables.spark, out_dir)
     if not force and store.fresh(max_age_s):
         return store.summary()
@@ -69,6 +73,9 @@ def run_dashboard(tables, name: str, out_dir: str, force: bool = False,
     run_id = store.new_run()
     shared = shared_enriched(tables, store, run_id)
     counts = {member: store.write(run_id, member, query(shared)) for member, query in members.items()}
+    if json_copy:
+        for member in members:
+            store.write_json(run_id, member)
     store.commit(run_id, counts)
     return store.summary()
 

@@ -51,6 +51,12 @@ class ResultStore:
         writer.parquet(path)
         return self.spark.read.parquet(path).count()
 
+    def write_json(self, run_id: str, name: str) -> str:
+        """A JSON-lines copy of one stored result, for web front ends; returns its folder."""
+        path = self.result_folder(run_id, f"{name}.json")
+        self.spark.read.parquet(self.result_folder(run_id, name)).write.mode("errorifexists").json(path)
+        return path
+
     def commit(self, run_id: str, results: dict[str, int]) -> None:
         record = [(run_id, utc_now(), {k: int(v) for k, v in results.items()})]
         self.spark.createDataFrame(record, COMMIT).coalesce(1).write.mode("append").parquet(f"{self.base}/_commits")

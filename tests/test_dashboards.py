@@ -23,8 +23,11 @@ def test_stored_members_equal_the_queries(spark, data_root, tmp_path, name):
     # Within the result lifetime nothing is recomputed; a forced run stores identical rows.
     D.run_dashboard(tables, name, out)
     assert store.latest()["run_id"] == first_run
-    D.run_dashboard(tables, name, out, force=True)
+    D.run_dashboard(tables, name, out, force=True, json_copy=True)
     assert store.latest()["run_id"] != first_run
+    for member in D.DASHBOARDS[name]:
+        as_json = spark.read.json(store.result_folder(store.latest()["run_id"], f"{member}.json"))
+        assert as_json.count() == counts[member]
     member = next(iter(D.DASHBOARDS[name]))
     again = [tuple(r) for r in store.read(member).collect()]
     assert diff_rows(again, [tuple(r) for r in D.DASHBOARDS[name][member](tables).collect()]) == []

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from ledgerstar.schema import ACCOUNT_EXTRACTS, ACCOUNTS, LEDGER
 from ledgerstar.sources.accounts_merge import merge_account_extracts
-from ledgerstar.sources.extract import read_ledger_extract
+from ledgerstar.sources.extract import read_ledger_extract, read_table_extract
+from ledgerstar.sources.jdbc import read_jdbc_table
 from ledgerstar.sources.fallback import load_with_fallback
 
 HEADER = "tx_id;date_id;tx_time;op_id;sender_id;receiver_id;amount;loaded_at"
@@ -87,3 +88,23 @@ def test_account_merge_laws(spark):
     late = extracts.filter(F.col("extracted_at") >= "2025-02-01")
     stepwise = merge_account_extracts(merge_account_extracts(accounts, early), late)
     assert stepwise.exceptAll(merged).count() == 0 and merged.exceptAll(stepwise).count() == 0
+
+
+def test_other_tables_read_from_extracts(spark):
+    folder = scratch()
+    with open(os.path.join(folder, "part-0.csv"), "w", encoding="utf-8") as f:
+        f.write("account_id;tax_id;kind;signup_id;signup_time;age;address_id;postcode;paid_capital;in_association;"
+                "available_balance\n")
+        f.write("a;t1; consumer;20240101;10:00:00;25.50;3;20001.00;yes ;;12.34\n")
+        f.write("b;;;;;;;;;;\n")
+    df = read_table_extract(spark, folder, "accounts")
+    assert df.schema == ACCOUNTS
+    rows = {r["account_id"]: r for r in df.collect()}
+    assert rows["a"]["kind"] == " consumer" and rows["a"]["age"] == Decimal("25.50") and rows["a"]["address_id"] == 3
+    assert rows["a"]["paid_capital"] == "yes " and rows["a"]["in_association"] is None
+    assert all(rows["b"][c] is None for c in ACCOUNTS.fieldNames() if c != "account_id")
+
+
+def test_partitioned_jdbc_read_needs_bounds(spark):
+    with pytest.raises(ValueError):
+        read_jdbc_table(spark, "jdbc:none://nowhere", "ledger", partition_column="tx_id")
