@@ -77,7 +77,7 @@ ENRICHED_EXTRA = ["sender_age"]
 
 def build_enriched(tables) -> DataFrame:
     """Deduplicated ledger with calendar, operation name and both parties' kinds."""
-    rows = dedup_ledger(tables.ledger)
+    rows = tables.ledger if tables.unique_ledger else dedup_ledger(tables.ledger)
     rows = with_calendar(rows, tables.dates)
     rows = with_operation_names(rows, tables.operations)
     rows = with_sender(rows, tables.accounts)
@@ -101,7 +101,7 @@ def ledger_rows(tables, *, dedup: bool = True, calendar: bool = False, operation
     """
     if tables.enriched is not None:
         return tables.enriched
-    rows = dedup_ledger(tables.ledger) if dedup else tables.ledger
+    rows = dedup_ledger(tables.ledger) if dedup and not tables.unique_ledger else tables.ledger
     if calendar:
         rows = with_calendar(rows, tables.dates)
     if operations:

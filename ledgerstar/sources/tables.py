@@ -28,12 +28,16 @@ class StarTables:
 
     ``enriched`` is set by dashboard runs to a stored, deduplicated enriched
     ledger which all member queries then share instead of rebuilding it.
+    ``unique_ledger`` declares that the ledger holds each transfer once (for
+    instance the table a ledger stream ingests), so queries skip the
+    deduplication shuffle.
     """
 
     spark: SparkSession
     tables_dir: str | None = None
     overrides: dict = field(default_factory=dict)
     enriched: DataFrame | None = None
+    unique_ledger: bool = False
 
     def table(self, name: str) -> DataFrame:
         if name not in self.overrides:
@@ -74,7 +78,8 @@ class StarTables:
         """A copy with some tables replaced (e.g. the ledger from another source)."""
         merged = dict(self.overrides)
         merged.update(frames)
-        return StarTables(self.spark, self.tables_dir, merged, self.enriched)
+        unique = self.unique_ledger and "ledger" not in frames
+        return StarTables(self.spark, self.tables_dir, merged, self.enriched, unique)
 
 
 def star_tables(spark: SparkSession, tables_dir: str) -> StarTables:

@@ -37,6 +37,7 @@ from ledgerstar import schema as S
 from ledgerstar.functions import flow_type, is_business, is_consumer, parse_date_id, valid_date_id
 from ledgerstar.operators.ledger import account_lookup, calendar
 from ledgerstar.plans.activity import rolling_purchase_filter, with_trailing_sums
+from ledgerstar.sources.tables import StarTables
 
 INVALID_MONTH = "invalid"
 # Stored tables, read back with their partition columns' types declared.
@@ -196,6 +197,16 @@ class LedgerStream:
         return joined.select(*[table[c] for c in S.LEDGER_KEY],
                              F.least(table["loaded_at"], earlier["earlier_loaded_at"]).alias("loaded_at"), table["month"])
 
+    def star_tables(self):
+        """The ingested ledger with the stream's dimensions, for any catalogue query.
+
+        The ingested table holds each transfer once, so queries over it skip
+        the deduplication shuffle.
+        """
+        ledger = self.ingested().drop("month")
+        frames = {"ledger": ledger, "accounts": self.accounts, "operations": self.operations, "dates": self.dates}
+        return StarTables(self.spark, None, frames, unique_ledger=True)
+
     def daily_active(self) -> DataFrame:
         pairs = self._read(self.state_path("active_pairs"), ACTIVE_PAIRS)
         per_pair = pairs.groupBy("date_id", "sender_id").agg(F.max("buyer").alias("buyer"))

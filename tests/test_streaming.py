@@ -34,3 +34,9 @@ def test_stream_equals_batch(spark, data_root, tmp_path):
                      [tuple(r) for r in V.rolling_14d(tables).collect()]) == []
     assert diff_rows([tuple(r) for r in stream.flow_totals().collect()],
                      [tuple(r) for r in W.totals_by_flow_type(tables).collect()]) == []
+    # Catalogue queries over the ingested table skip deduplication and agree with the raw ledger.
+    ingested = stream.star_tables()
+    assert ingested.unique_ledger
+    for query in (W.cash_flow_monthly, W.ledger_by_year, V.rolling_14d):
+        assert diff_rows([tuple(r) for r in query(ingested.with_tables(dates=tables.dates)).collect()],
+                         [tuple(r) for r in query(tables).collect()]) == []
