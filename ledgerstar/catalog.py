@@ -253,6 +253,11 @@ def train_revenue_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _forecast.fitted_training_set(_t(spark, tables_dir))
 
 
+def model_holdout_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit on January-September of the training year, score on October-December."""
+    return _forecast.holdout_scores(_t(spark, tables_dir), "2024-01-01", "2024-09-30", "2024-10-01", "2024-12-31")
+
+
 def retrain_revenue_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _forecast.retrain_revenue_model(_t(spark, tables_dir), registry_folder(spark, tables_dir))
 

@@ -84,6 +84,22 @@ def fitted_training_set(tables, start: str = TRAIN_START, end: str = TRAIN_END)
                                         F.col("prediction").alias("fitted"))
 
 
+def holdout_scores(tables, train_start: str, train_end: str, test_start: str, test_end: str,
+                   params: dict = MODEL_PARAMS) -> DataFrame:
+    """Fit on one date range, score on a later one: root mean squared error of the
+    model against predicting the training mean label, with both row counts."""
+    model, meta, _ = train_revenue_model(tables, train_start, train_end, params)
+    train = coded_training_set(tables, meta["op_categories"], meta["kind_categories"], train_start, train_end)
+    test = coded_training_set(tables, meta["op_categories"], meta["kind_categories"], test_start, test_end)
+    stats = train.agg(F.count(F.lit(1)).alias("n"), F.avg("label").alias("m")).first()
+    scored = model.transform(test)
+    err = F.col("prediction") - F.col("label")
+    base = F.lit(stats["m"]) - F.col("label")
+    return scored.agg(
+        F.lit(stats["n"]).alias("n_train"), F.count(F.lit(1)).alias("n_test"),
+        F.sqrt(F.avg(err * err)).alias("rmse_model"), F.sqrt(F.avg(base * base)).alias("rmse_mean"))
+
+
 RETRAIN_COLUMNS = ["version", "trained_at", "n_rows", "data_start", "data_end", "op_categories", "kind_categories",
                    "n_trees", "learning_rate", "max_depth", "duration_s"]
 

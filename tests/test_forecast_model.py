@@ -64,3 +64,10 @@ def test_predictions_dashboard_stores_one_run(spark, trained, tmp_path):
     report = store.read("forecast_report").filter(F.col("section") == "forecast").first()
     daily_total = store.read("forecast_daily").agg(F.sum("amount")).first()[0]
     assert math.isclose(report["total"], daily_total, abs_tol=0.01)
+
+
+def test_model_beats_the_mean_on_held_out_months(spark, data_root):
+    tables = star_tables(spark, f"{data_root}/sf0.01")
+    row = FC.holdout_scores(tables, "2024-01-01", "2024-09-30", "2024-10-01", "2024-12-31").first()
+    assert row["n_train"] > 0 and row["n_test"] > 0
+    assert row["rmse_model"] < row["rmse_mean"]
