@@ -59,6 +59,10 @@ def months_to_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _quality.months_to_refresh(_t(spark, tables_dir))
 
 
+def load_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _quality.load_lag(_t(spark, tables_dir))
+
+
 def account_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _accounts.account_profile(_t(spark, tables_dir))
 
@@ -253,6 +257,10 @@ def train_revenue_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _forecast.fitted_training_set(_t(spark, tables_dir))
 
 
+def model_feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _forecast.feature_importance(_t(spark, tables_dir), registry_folder(spark, tables_dir))
+
+
 def model_holdout_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit on January-September of the training year, score on October-December."""
     return _forecast.holdout_scores(_t(spark, tables_dir), "2024-01-01", "2024-09-30", "2024-10-01", "2024-12-31")

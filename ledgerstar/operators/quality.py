@@ -107,3 +107,22 @@ SELECT CASE WHEN {DATE_ID_SQL.format(c='date_id')} IS NOT NULL THEN substr(date_
        count(*) AS n_rows, max(loaded_at) AS last_loaded_at
 FROM d WHERE loaded_at > TIMESTAMP '2025-12-01 00:00:00' GROUP BY 1
 """
+
+
+def load_lag(tables, accuracy: int = 10_000) -> DataFrame:
+    """How late rows reach the store: per load day, deliveries, valid-dated ones,
+    and the lag in days from value date to load (mean, p50, p90, p99, max).
+
+    Every delivery counts (redeliveries included): this sizes late-data handling
+    such as the streaming months to revisit.
+    """
+    lag = F.datediff(F.to_date("loaded_at"), parse_date_id("date_id"))
+    rows = tables.ledger.select(F.to_date("loaded_at").alias("load_date"), lag.alias("lag_days"))
+    agg = rows.groupBy("load_date").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count("lag_days").alias("n_dated"),
+        F.avg("lag_days").alias("mean_lag_days"),
+        F.percentile_approx("lag_days", [0.5, 0.9, 0.99], accuracy).alias("q"),
+        F.max("lag_days").alias("max_lag_days"))
+    return agg.select("load_date", "n_rows", "n_dated", "mean_lag_days",
+                      F.col("q")[0].alias("p50_lag_days"), F.col("q")[1].alias("p90_lag_days"),
+                      F.col("q")[2].alias("p99_lag_days"), "max_lag_days")

@@ -129,6 +129,14 @@ def retrain_revenue_model(tables, registry_dir: str, start: str = TRAIN_START, e
     return spark.createDataFrame([tuple(out[c] for c in RETRAIN_COLUMNS)], schema)
 
 
+def feature_importance(tables, registry_dir: str) -> DataFrame:
+    """Importance of each feature in the current model version (sums to 1)."""
+    record, model = current_model(tables, registry_dir)
+    weights = model.stages[-1].featureImportances.toArray()
+    rows = [(record["version"], name, float(w)) for name, w in zip(FEATURES, weights)]
+    return tables.spark.createDataFrame(rows, "version string, feature string, importance double")
+
+
 def current_model(tables, registry_dir: str):
     """(record, model) of the current version, training and registering one when none is current."""
     spark = tables.spark

@@ -113,3 +113,17 @@ def test_load_report_balances(spark, tables_dir):
     ledger = [r for r in report if r["table_name"] == "ledger"][0]
     checks = {r["check"]: r["n_rows"] for r in catalog.validate_ledger(spark, tables_dir).collect()}
     assert ledger["rows_repeated"] == checks["repeated_row"]
+
+
+def test_load_lag_exact_parts(spark, tables_dir):
+    from tests.compare import duck_connection
+    got = {r["load_date"]: (r["n_rows"], r["n_dated"], r["max_lag_days"])
+           for r in catalog.load_lag(spark, tables_dir).collect()}
+    want = duck_connection(tables_dir).execute("""
+        SELECT CAST(loaded_at AS DATE), count(*),
+               count(CASE WHEN regexp_full_match(date_id, '[0-9]{8}') THEN try_strptime(date_id, '%Y%m%d') END),
+               max(date_diff('day', CASE WHEN regexp_full_match(date_id, '[0-9]{8}')
+                                         THEN CAST(try_strptime(date_id, '%Y%m%d') AS DATE) END,
+                             CAST(loaded_at AS DATE)))
+        FROM ledger GROUP BY 1""").fetchall()
+    assert got == {r[0]: (r[1], r[2], r[3]) for r in want}
