@@ -21,7 +21,6 @@ from ledgerstar.plans import forecast as _forecast
 from ledgerstar.plans import registry as _registry
 from ledgerstar.plans import revenue as _revenue
 from ledgerstar.plans import spending as _spending
-from ledgerstar.plans.store import ResultStore
 from ledgerstar.session import job_folder
 from ledgerstar.sources import accounts_merge as _merge
 from ledgerstar.sources import load as _load

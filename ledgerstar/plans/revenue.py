@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerstar import schema as S
 from ledgerstar.operators.ledger import account_lookup, ledger_rows
-from ledgerstar.plans.sql_common import BASE_CTES, DEDUP_CTE, KIND_CLASS_SQL
+from ledgerstar.plans.sql_common import BASE_CTES, KIND_CLASS_SQL
 
 
 def month_bounds(month: str) -> tuple[dt.date, dt.date]:

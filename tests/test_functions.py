@@ -3,7 +3,6 @@
 import datetime as dt
 import decimal
 
-from pyspark.sql import functions as F
 
 from ledgerstar.functions import (
     age_band, flow_type, fold_kind, hour_of_day, kind_class, parse_date_id, parse_lat, parse_lon, valid_time,

@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from ledgerstar.plans import forecast as FC
 from ledgerstar.plans import registry as R
