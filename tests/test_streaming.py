@@ -40,3 +40,21 @@ def test_stream_equals_batch(spark, data_root, tmp_path):
     for query in (W.cash_flow_monthly, W.ledger_by_year, V.rolling_14d):
         assert diff_rows([tuple(r) for r in query(ingested.with_tables(dates=tables.dates)).collect()],
                          [tuple(r) for r in query(tables).collect()]) == []
+
+
+def test_replayed_and_unfinished_batches_count_once(spark, data_root, tmp_path):
+    tables = star_tables(spark, f"{data_root}/sf0.001")
+    stream = LedgerStream(spark, str(tmp_path / "unused"), str(tmp_path / "state"), tables.accounts,
+                          tables.operations, tables.dates)
+    ledger = tables.ledger
+    stream.process_batch(ledger, 0)
+    stream.process_batch(ledger, 0)  # the same micro-batch replayed after a failure
+    # A later batch that wrote its rows but failed before its commit record.
+    stream._append(ledger.limit(5).withColumn("month", F.lit("202401")), stream.table_path, 1, "unfinished",
+                   ("month",))
+    assert diff_rows([tuple(r) for r in stream.ingested().drop("month").collect()],
+                     [tuple(r) for r in dedup_ledger(ledger).collect()]) == []
+    assert diff_rows([tuple(r) for r in stream.daily_active().collect()],
+                     [tuple(r) for r in V.daily_active(tables).collect()]) == []
+    assert diff_rows([tuple(r) for r in stream.flow_totals().collect()],
+                     [tuple(r) for r in W.totals_by_flow_type(tables).collect()]) == []
