@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerstar.functions import fold_kind, is_business, is_consumer
+from ledgerstar.plans.store import ResultStore
 from ledgerstar.schema import LEDGER_COLUMNS, LEDGER_KEY, PAYMENT_OPS
 
 
@@ -85,6 +86,23 @@ def build_enriched(tables) -> DataFrame:
     return rows.select(*ENRICHED_COLUMNS, *ENRICHED_EXTRA)
 
 
+def store_unique_ledger(tables, base_dir: str):
+    """Deduplicate the ledger once, store it (partitioned by value month) and return
+    tables that read it with ``unique_ledger`` set, so later queries skip the shuffle.
+
+    The stored copy is a new committed run below ``base_dir``; earlier runs stay.
+    """
+    store = ResultStore(tables.spark, base_dir)
+    run_id = store.new_run()
+    rows = dedup_ledger(tables.ledger).withColumn("month", F.substring("date_id", 1, 6))
+    n = store.write(run_id, "ledger", rows, partition_by=["month"])
+    store.commit(run_id, {"ledger": n})
+    stored = tables.spark.read.parquet(store.result_folder(run_id, "ledger")).select(*LEDGER_COLUMNS)
+    unique = tables.with_tables(ledger=stored)
+    unique.unique_ledger = True
+    return unique
+
+
 def enriched_ledger(tables) -> DataFrame:
     """Each deduplicated ledger row with date parts, operation name and party kinds."""
     return build_enriched(tables).select(*ENRICHED_COLUMNS)

@@ -127,3 +127,15 @@ def test_load_lag_exact_parts(spark, tables_dir):
                              CAST(loaded_at AS DATE)))
         FROM ledger GROUP BY 1""").fetchall()
     assert got == {r[0]: (r[1], r[2], r[3]) for r in want}
+
+
+def test_stored_unique_ledger_gives_the_same_results(spark, tables_dir, tmp_path):
+    from ledgerstar.operators.ledger import store_unique_ledger
+    from ledgerstar.plans import flows, spending
+    from tests.compare import diff_rows
+    raw = star_tables(spark, tables_dir)
+    unique = store_unique_ledger(raw, str(tmp_path / "unique"))
+    assert unique.unique_ledger and unique.ledger.count() == dedup_ledger(raw.ledger).count()
+    for query in (spending.monthly_avg_spend, spending.hourly_spend, flows.totals_by_flow_type,
+                  flows.cash_flow_totals, flows.ledger_by_year):
+        assert diff_rows([tuple(r) for r in query(unique).collect()], [tuple(r) for r in query(raw).collect()]) == []
