@@ -139,3 +139,18 @@ def test_stored_unique_ledger_gives_the_same_results(spark, tables_dir, tmp_path
     for query in (spending.monthly_avg_spend, spending.hourly_spend, flows.totals_by_flow_type,
                   flows.cash_flow_totals, flows.ledger_by_year):
         assert diff_rows([tuple(r) for r in query(unique).collect()], [tuple(r) for r in query(raw).collect()]) == []
+
+
+def test_load_quarantine_rules_agree_with_validation(spark, tables_dir):
+    from ledgerstar.plans.store import ResultStore
+    from ledgerstar.session import job_folder
+    catalog.load_star_tables(spark, tables_dir)
+    store = ResultStore(spark, job_folder(spark, tables_dir, "star"))
+    quarantine = store.read("ledger_quarantine")
+    checks = {r["check"]: r["n_rows"] for r in catalog.validate_ledger(spark, tables_dir).collect()}
+    for rule in ["bad_date", "bad_time", "unknown_op", "null_sender", "null_receiver", "null_amount"]:
+        assert quarantine.filter(F.array_contains("failed_rules", rule)).count() == checks[rule]
+    loaded = store.read("ledger")
+    assert loaded.filter(F.col("month").isNull()).count() == 0
+    dates = store.read("dates")
+    assert dict(dates.dtypes)["yr"] == "int" and dict(dates.dtypes)["dow"] == "int"
