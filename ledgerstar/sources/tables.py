@@ -74,6 +74,12 @@ class StarTables:
     def model_runs(self) -> DataFrame:
         return self.table("model_runs")
 
+    def register_views(self, names=("ledger", "accounts", "operations", "dates", "addresses")) -> list[str]:
+        """Register tables as temporary views so ad-hoc SQL (``spark.sql``) can query them."""
+        for name in names:
+            self.table(name).createOrReplaceTempView(name)
+        return list(names)
+
     def with_tables(self, **frames: DataFrame) -> "StarTables":
         """A copy with some tables replaced (e.g. the ledger from another source)."""
         merged = dict(self.overrides)

@@ -154,3 +154,12 @@ def test_load_quarantine_rules_agree_with_validation(spark, tables_dir):
     assert loaded.filter(F.col("month").isNull()).count() == 0
     dates = store.read("dates")
     assert dict(dates.dtypes)["yr"] == "int" and dict(dates.dtypes)["dow"] == "int"
+
+
+def test_sql_over_registered_views(spark, tables_dir):
+    t = star_tables(spark, tables_dir)
+    t.register_views()
+    sql = catalog.REFERENCE_SQL["flow_direction"]
+    got = sorted(tuple(r) for r in spark.sql(sql).collect())
+    want = sorted(tuple(r) for r in catalog.flow_direction(spark, tables_dir).collect())
+    assert got == want
