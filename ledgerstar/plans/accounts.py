@@ -146,8 +146,8 @@ def account_profile(tables) -> DataFrame:
     One pass over the accounts grouped by stored kind; the fixed measures are
     sums over those (few) groups, and the exchange feeding both is reused.
     """
-    addr = F.broadcast(tables.addresses.select(F.col("address_id").alias("known_address"))).distinct()
-    cal = F.broadcast(tables.dates.select(F.col("date_id").alias("known_signup"))).distinct()
+    addr = F.broadcast(tables.addresses.select(F.col("address_id").alias("known_address")).distinct())
+    cal = F.broadcast(tables.dates.select(F.col("date_id").alias("known_signup")).distinct())
     acc = (tables.accounts.select("kind", "age", "address_id", "signup_id")
            .join(addr, F.col("address_id") == F.col("known_address"), "left")
            .join(cal, F.col("signup_id") == F.col("known_signup"), "left"))
