@@ -166,6 +166,10 @@ def active_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _activity.active_by_month(_t(spark, tables_dir))
 
 
+def consumer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _activity.consumer_retention(_t(spark, tables_dir))
+
+
 def rolling_14d(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _activity.rolling_14d(_t(spark, tables_dir))
 
@@ -225,6 +229,7 @@ REFERENCE_SQL = {
     "active_by_weekday": _activity.ACTIVE_BY_WEEKDAY_SQL,
     "active_by_month": _activity.ACTIVE_BY_MONTH_SQL,
     "rolling_14d": _activity.ROLLING_14D_SQL,
+    "consumer_retention": _activity.CONSUMER_RETENTION_SQL,
     "revenue_rows": _revenue.REVENUE_ROWS_SQL,
     "flow_direction": _revenue.FLOW_DIRECTION_SQL,
     "revenue_day_summary": _revenue.REVENUE_DAY_SUMMARY_SQL,

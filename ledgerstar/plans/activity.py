@@ -173,3 +173,35 @@ s AS (SELECT full_date, day_total,
       FROM d)
 SELECT full_date, day_total, sum_14, lag(sum_14, 14) OVER (ORDER BY full_date) AS sum_14_lag FROM s
 """
+
+
+def consumer_retention(tables) -> DataFrame:
+    """Per value month: active consumers, how many are active again the next
+    calendar month, and that share in per cent (null for the last month with data).
+
+    Distinct (consumer, month) pairs are joined to themselves shifted by one
+    month: an equi-join on unique keys, so no pair fans out and no key is hot.
+    """
+    rows = consumer_sends(tables)
+    pairs = rows.select("sender_id", F.trunc("full_date", "month").alias("m")).distinct()
+    following = pairs.select("sender_id", F.add_months("m", -1).alias("m"), F.lit(1).alias("again"))
+    joined = pairs.join(following, ["sender_id", "m"], "left")
+    per_month = joined.groupBy("m").agg(F.count(F.lit(1)).alias("n_active"),
+                                        F.count("again").alias("n_retained"))
+    out = per_month.withColumn("last_m", F.max("m").over(Window.partitionBy()))  # one row per month
+    pct = F.round(F.col("n_retained").cast("decimal(20,0)") * 100 / F.col("n_active"), 2).cast("double")
+    return out.select(F.date_format("m", "yyyyMM").alias("month"), "n_active", "n_retained",
+                      F.when(F.col("m") < F.col("last_m"), pct).alias("retention_pct"))
+
+
+CONSUMER_RETENTION_SQL = f"""
+WITH {BASE_CTES},
+r AS (SELECT DISTINCT sender_id, date_trunc('month', {DATE_ID_SQL.format(c='date_id')}) AS m FROM pr
+      WHERE s_cls = 'consumer' AND {DATE_ID_SQL.format(c='date_id')} IS NOT NULL),
+g AS (SELECT r.m, count(*) AS n_active, count(n.sender_id) AS n_retained
+      FROM r LEFT JOIN r n ON n.sender_id = r.sender_id AND n.m = r.m + INTERVAL 1 MONTH GROUP BY r.m)
+SELECT strftime(m, '%Y%m') AS month, n_active, n_retained,
+       CASE WHEN m < (SELECT max(m) FROM g)
+            THEN CAST(round(CAST(n_retained AS DECIMAL(20,0)) * 100 / n_active, 2) AS DOUBLE) END AS retention_pct
+FROM g
+"""
