@@ -15,7 +15,8 @@ from tests.compare import diff_rows
 
 QUERIES = ["purchase_rows", "monthly_avg_spend", "month_totals", "channel_share", "hourly_spend",
            "totals_by_flow_type", "spend_vs_cashback", "daily_active", "rolling_14d", "validate_ledger",
-           "calendar_gaps", "cash_flow_totals", "revenue_stats", "weekday_weekend", "ledger_by_year"]
+           "calendar_gaps", "cash_flow_totals", "revenue_stats", "weekday_weekend", "ledger_by_year",
+           "consumer_retention"]
 
 ACCOUNT_IDS = ["a1", "a2", "a3", "a4", "a5", "a6"]
 KINDS = ["consumer", "Cónsumer", " consumer", "company", "FREELANCER", "freelancer ", "association", "operator", None]
