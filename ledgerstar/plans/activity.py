@@ -92,9 +92,11 @@ FROM d
 """
 
 
-def _fixed_keys(spark, name: str, values) -> DataFrame:
+def _fixed_keys(spark, name: str, labels) -> DataFrame:
     """A small fixed key list (weekdays, months) to report every key, gaps included."""
-    return spark.createDataFrame([(i, v) for i, v in enumerate(values)], f"{name} int, label string")
+    names = F.array(*[F.lit(v) for v in labels])
+    return spark.range(len(labels)).select(F.col("id").cast("int").alias(name),
+                                           F.element_at(names, F.col("id").cast("int") + 1).alias("label"))
 
 
 def active_by_weekday(tables) -> DataFrame:
