@@ -15,11 +15,10 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerstar.llm.hash_filter import hash_filter, passes
 from ledgerstar.llm.scratch import stored
 from ledgerstar.llm.word_blocks import NOT_ALPHANUMERIC, Words, split_words, texts_of
 
-#: Words are first checked against a table of this many bits, whatever the size of the benchmark.
-FILTER_BITS = 1 << 22
 ANCHORS = 2
 
 
@@ -40,19 +39,6 @@ def item_words(items: DataFrame, key: str, text: str) -> DataFrame:
             .mapInArrow(read, "item string, words array<bigint>").where(F.size("words") > 0))
 
 
-def word_filter(words: DataFrame) -> np.ndarray:
-    """A table that is true at every word's hash modulo ``FILTER_BITS``, and so has a fixed size."""
-    table = np.zeros(FILTER_BITS, bool)
-    places = words.select(F.pmod("word", F.lit(FILTER_BITS)).cast("int").alias("place")).distinct().toArrow()
-    table[places.column("place").to_numpy()] = True
-    return np.packbits(table)
-
-
-def passes(filtered: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    place = (hashes.view(np.int64) % FILTER_BITS).astype(np.int64)
-    return (filtered[place >> 3] >> (7 - (place & 7)).astype(np.uint8)) & 1 == 1
-
-
 def word_counts(docs: DataFrame, text: str, wanted: np.ndarray) -> DataFrame:
     """How often the words that pass the filter occur in the corpus."""
     shared = docs.sparkSession.sparkContext.broadcast(wanted)
@@ -133,9 +119,9 @@ def find_benchmark_passages(docs: DataFrame, items: DataFrame, key: str = "doc_i
     documents are each reported. An empty table of either kind is fine.
     """
     listed = stored(item_words(items, item_key, item_text), "benchmark_words")
-    counts = word_counts(docs, text, word_filter(listed.select(F.explode("words").alias("word"))))
+    counts = word_counts(docs, text, hash_filter(listed.select(F.explode("words").alias("word"))))
     anchors = stored(rarest_words(listed, counts, window), "benchmark_anchors")
-    index = postings(docs, key, text, word_filter(anchors.select("word")))
+    index = postings(docs, key, text, hash_filter(anchors.select("word")))
     aligned = (index.join(anchors.select("item", "place", "word", F.size("words").alias("length"), F.xxhash64("words").alias("version")), "word")
                .groupBy("doc", "item", "version", "length", (F.col("at") - F.col("place")).alias("shift")).agg(F.count("*").alias("agreeing"))
                .where(F.col("agreeing") >= F.least("length", F.lit(ANCHORS))))

@@ -5,13 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerstar.llm.byte_bpe import decode, encode, read_ranks, vocabulary_file
 from ledgerstar.llm.decontaminate import contaminated, find_benchmark_passages
+from ledgerstar.llm.jaccard_join import link_near_duplicates
+from ledgerstar.llm.language_id import identify_languages
+from ledgerstar.llm.lm_score import score_texts
+from ledgerstar.llm.quality_classifier import score_quality
 from ledgerstar.llm.quality_rules import judge_documents
 from ledgerstar.llm.sharding import shard_documents
 from ledgerstar.llm.url_reputation import Rule, judge_urls
 
 URL_RULES = (Rule("block", "net", "/"), Rule("allow", "example.net", "/en/"), Rule("block", "example.com", "/de/"), Rule("allow", "org", "/fr/"))
 
+#: Least quality score of a document worth keeping.
+GOOD = 0.7
+
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
@@ -39,3 +47,41 @@ def byte_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's place in forty shards of nearly equal bytes."""
     return shard_documents(table(spark, tables_dir, "documents")).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near copies that every document belongs to."""
+    return link_near_duplicates(table(spark, tables_dir, "documents"))
+
+
+def fold(key: str, folds: int):
+    """Part of the documents that a key belongs to, the same in every job."""
+    return F.pmod(F.crc32(F.col(key).cast("string").cast("binary")), F.lit(folds))
+
+
+def byte_pair_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token ids of every document, and the bytes they decode to, as hashes."""
+    ranks = read_ranks(spark, vocabulary_file())
+    encoded = encode(table(spark, tables_dir, "documents"), ranks, ["doc_id"])
+    named = encoded.withColumn("row", F.struct("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256")))
+    return decode(named, ranks, ["row"]).select("row.*", F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from four fifths of them."""
+    docs = table(spark, tables_dir, "documents")
+    vocabulary = read_ranks(spark, vocabulary_file(name="byte_bpe_multi_50k.tiktoken"))
+    found = identify_languages(docs, fold("doc_id", 5) != 0, vocabulary)
+    return found.select("doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "lang_pred", "score")
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quality of every document, learned from three quarters of the labels."""
+    found = score_quality(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"), fold("doc_id", 4) != 2)
+    return found.select("doc_id", (fold("doc_id", 4) == 2).alias("held_out"), "score", (F.col("score") >= GOOD).cast("int").alias("predicted"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-probability of every document, by a model of four fifths of them."""
+    found = score_texts(table(spark, tables_dir, "documents"), fold("doc_id", 5) != 1)
+    return found.select("doc_id", (fold("doc_id", 5) == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
