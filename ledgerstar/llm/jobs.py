@@ -10,6 +10,7 @@ from ledgerstar.llm.decontaminate import contaminated, find_benchmark_passages
 from ledgerstar.llm.jaccard_join import link_near_duplicates
 from ledgerstar.llm.language_id import identify_languages
 from ledgerstar.llm.lm_score import score_texts
+from ledgerstar.llm.personal_data import KINDS, counted, find_personal_data, listed
 from ledgerstar.llm.quality_classifier import score_quality
 from ledgerstar.llm.quality_rules import judge_documents
 from ledgerstar.llm.sharding import shard_documents
@@ -85,3 +86,10 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log-probability of every document, by a model of four fifths of them."""
     found = score_texts(table(spark, tables_dir, "documents"), fold("doc_id", 5) != 1)
     return found.select("doc_id", (fold("doc_id", 5) == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mail and IP addresses, card and phone numbers in every document."""
+    found = find_personal_data(table(spark, tables_dir, "documents"), ["doc_id"])
+    counts = [counted("base", i).alias(f"n_{kind.name}") for i, kind in enumerate(KINDS)]
+    return found.select("doc_id", *counts, F.sha2(listed(F.col("base")), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
