@@ -18,7 +18,7 @@ with adaptive skew-join splitting for the hot receiver of shop payments.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerstar.functions import fold_kind, is_business, is_consumer
@@ -53,6 +53,14 @@ def account_lookup(accounts: DataFrame, prefix: str, with_details: bool = True)
     return accounts.select(*cols)
 
 
+_calendar = calendar  # ``ledger_rows`` has a parameter of that name
+
+
+def exact_mean(amount: str) -> Column:
+    """Mean of the amounts that are not null; a decimal average would be cut to six places."""
+    return F.sum(amount).cast("double") / F.count(amount)
+
+
 def with_calendar(rows: DataFrame, dates: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(calendar(dates)), "date_id", "left")
 
@@ -109,9 +117,12 @@ def enriched_ledger(tables) -> DataFrame:
 
 
 def ledger_rows(tables, *, dedup: bool = True, calendar: bool = False, operations: bool = False,
-                sender: bool = False, receiver: bool = False) -> DataFrame:
+                sender: bool = False, receiver: bool = False, days: Column | None = None) -> DataFrame:
     """Ledger rows with only the lookups a query needs.
 
+    ``days`` is a condition on the calendar. It picks the value dates before
+    deduplication, so a query for one month doesn't shuffle all others.
+
     When a stored enriched ledger is attached to ``tables`` (a dashboard run)
     it already holds every lookup and is returned as it is. Distinct-count
     queries pass ``dedup=False``: repeated rows cannot change them, so they
@@ -119,7 +130,12 @@ def ledger_rows(tables, *, dedup: bool = True, calendar: bool = False, operation
     """
     if tables.enriched is not None:
         return tables.enriched
-    rows = dedup_ledger(tables.ledger) if dedup and not tables.unique_ledger else tables.ledger
+    rows = tables.ledger
+    if days is not None:
+        wanted = _calendar(tables.dates).filter(days).select("date_id")
+        rows = rows.join(F.broadcast(wanted), "date_id", "left_semi")
+    if dedup and not tables.unique_ledger:
+        rows = dedup_ledger(rows)
     if calendar:
         rows = with_calendar(rows, tables.dates)
     if operations:

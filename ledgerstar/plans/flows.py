@@ -12,7 +12,7 @@ from ledgerstar.plans.sql_common import BASE_CTES
 
 
 def _cash_rows(tables, year: int, cash_in, cash_out) -> DataFrame:
-    rows = ledger_rows(tables, calendar=True)
+    rows = ledger_rows(tables, calendar=True, days=F.col("yr") == year)
     return rows.filter((F.col("yr") == year) & F.col("op_id").isin(*(tuple(cash_in) + tuple(cash_out))))
 
 

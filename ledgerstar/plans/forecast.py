@@ -187,7 +187,7 @@ def calibrate(raw: DataFrame, stats: DataFrame) -> DataFrame:
     raw values are all zero gets zeros (and so no rows).
     """
     pair = Window.partitionBy("op_name", "kind")
-    joined = raw.join(F.broadcast(stats.select("op_name", "kind", "total")), ["op_name", "kind"], "left")
+    joined = raw.join(F.broadcast(stats.select("op_name", "kind", F.coalesce("total", F.lit(0.0)).alias("total"))), ["op_name", "kind"], "left")
     pair_sum = F.sum("raw").over(pair)
     amount = (F.when(F.col("total").isNull(), F.col("raw"))
               .when(pair_sum > 0, F.col("raw") * F.col("total") / pair_sum)
@@ -209,7 +209,7 @@ def daily_totals(calibrated: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame
         "forecast_date", F.coalesce(F.col("s"), F.lit(0.0)).alias("amount"))
 
 
-def summary(daily: DataFrame, as_of: str = DEFAULT_AS_OF, fail_on_zero: bool = False) -> DataFrame:
+def summary(daily: DataFrame, as_of: str = DEFAULT_AS_OF, fail_on_zero: bool | None = None) -> DataFrame:
     """Period, total, mean over forecast days, best and worst day of the daily forecast."""
     target, _ = forecast_months(as_of)
     first, last = month_bounds(target)
@@ -228,7 +228,7 @@ def report(tables, daily: DataFrame, as_of: str = DEFAULT_AS_OF, source: str = "
     """Last year's same month beside the forecast month; fails on a zero or missing total."""
     target, history = forecast_months(as_of)
     h_first, h_last = month_bounds(history)
-    hist = revenue_day_summary(tables, history).select(
+    hist = revenue_day_summary(tables, history, fail_on_zero=True).select(
         F.lit("history").alias("section"), F.lit(h_first).alias("period_start"), F.lit(h_last).alias("period_end"),
         "total", F.col("mean_per_day").alias("mean_daily"), "best_day", "best_amount", "worst_day", "worst_amount")
     fc = summary(daily, as_of, fail_on_zero=True).select(F.lit("forecast").alias("section"), "*")

@@ -110,7 +110,7 @@ def revert_model_version(spark: SparkSession, registry_dir: str, version: str) -
         load_model(spark, registry_dir, version)
         set_current(spark, registry_dir, version)
     except Exception as err:
-        status, message = "refused", f"{type(err).__name__}: {str(err)[:300]}"
+        status, message = "refused", f"{type(err).__name__}: {err}"
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     schema = "version string, status string, message string, checked_at timestamp"
     return spark.createDataFrame([(version, status, message, now)], schema)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerstar import schema as S
-from ledgerstar.operators.ledger import account_lookup, ledger_rows
+from ledgerstar.operators.ledger import exact_mean, account_lookup, ledger_rows
 from ledgerstar.plans.sql_common import BASE_CTES, KIND_CLASS_SQL
 
 
@@ -34,9 +34,9 @@ def revenue_base(tables, start: str, end: str, ops=S.REVENUE_OPS) -> DataFrame:
 
     Keeps the exact decimal ``amount`` for sums; ``revenue_rows`` reports it as double.
     """
-    rows = ledger_rows(tables, calendar=True, operations=True, sender=True)
-    rows = rows.filter(F.col("op_id").isin(*ops)
-                       & F.col("full_date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
+    days = F.col("full_date").between(F.lit(start).cast("date"), F.lit(end).cast("date"))
+    rows = ledger_rows(tables, calendar=True, operations=True, sender=True, days=days)
+    rows = rows.filter(F.col("op_id").isin(*ops) & days)
     return rows.select("full_date", "op_name", F.col("sender_kind").alias("kind"), "amount")
 
 
@@ -77,41 +77,49 @@ SELECT op_id, op_name, CASE WHEN op_id IN (3, 5, 8, 10) THEN 'revenue' WHEN op_i
 
 
 def day_summary(daily: DataFrame, days_in_period: int | None, amount: str = "amount",
-                fail_on_zero: bool = True) -> DataFrame:
+                fail_on_zero: bool | None = True, scale: int | None = None) -> DataFrame:
     """Total, mean per day, best and worst day (earliest on ties) of a daily series.
 
     The mean divides by ``days_in_period`` calendar days, or by the number of
-    rows when it is None. With ``fail_on_zero`` the job fails at run time when
-    the series is empty or sums to zero, instead of reporting a zero month.
+    rows when it is None. Days without a known amount are neither best nor
+    worst. The job fails at run time when the series is empty, and with
+    ``fail_on_zero`` also when it sums to zero, instead of reporting a zero
+    month; None allows both. Amounts are rounded to ``scale`` places if given.
     """
     a = F.col(amount)
+
+    def reported(column):
+        return (column if scale is None else F.round(column, scale)).cast("double")
+
     agg = daily.agg(
         F.count(F.lit(1)).alias("n_days"),
         F.sum(a).alias("s"),
-        F.max_by(F.struct(F.col("full_date"), a), F.struct(a, F.negative(F.unix_date("full_date")))).alias("best"),
-        F.min_by(F.struct(F.col("full_date"), a), F.struct(a, F.unix_date("full_date"))).alias("worst"),
+        F.max_by(F.struct(F.col("full_date"), a), F.when(a.isNotNull(), F.struct(a, F.negative(F.unix_date("full_date"))))).alias("best"),
+        F.min_by(F.struct(F.col("full_date"), a), F.when(a.isNotNull(), F.struct(a, F.unix_date("full_date")))).alias("worst"),
     )
     divisor = F.lit(days_in_period) if days_in_period is not None else F.col("n_days")
-    if fail_on_zero:
-        ok = (F.col("n_days") > 0) & F.coalesce(F.col("s") != 0, F.lit(False))
+    if fail_on_zero is not None:
+        ok = F.col("n_days") > 0
+        if fail_on_zero:
+            ok &= F.coalesce(F.col("s") != 0, F.lit(False))
         guard = F.when(ok, F.lit(True)).otherwise(F.raise_error(F.lit("no revenue in the period: refusing a zero report")))
         agg = agg.filter(guard)
     return agg.select(
-        F.round("s", 2).cast("double").alias("total"),
-        F.round(F.col("s") / divisor, 2).cast("double").alias("mean_daily"),
+        reported(F.col("s")).alias("total"),
+        reported(F.col("s").cast("double") / divisor).alias("mean_daily"),
         F.col("best.full_date").alias("best_day"),
-        F.round("best." + amount, 2).cast("double").alias("best_amount"),
+        reported(F.col("best." + amount)).alias("best_amount"),
         F.col("worst.full_date").alias("worst_day"),
-        F.round("worst." + amount, 2).cast("double").alias("worst_amount"),
+        reported(F.col("worst." + amount)).alias("worst_amount"),
     )
 
 
-def revenue_day_summary(tables, month: str = "2024-12") -> DataFrame:
+def revenue_day_summary(tables, month: str = "2024-12", fail_on_zero: bool = False) -> DataFrame:
     """One month's fee revenue: total, mean per calendar day, best and worst day."""
     first, last = month_bounds(month)
     daily = revenue_base(tables, first.isoformat(), last.isoformat()).groupBy("full_date").agg(
         F.sum("amount").alias("amount"))
-    return day_summary(daily, (last - first).days + 1).withColumnRenamed("mean_daily", "mean_per_day")
+    return day_summary(daily, (last - first).days + 1, fail_on_zero=fail_on_zero, scale=2).withColumnRenamed("mean_daily", "mean_per_day")
 
 
 REVENUE_DAY_SUMMARY_SQL = f"""
@@ -160,10 +168,9 @@ def training_set(tables, start: str = "2024-01-01", end: str = "2024-12-31") ->
     """Fee revenue per (day, operation, payer kind) with calendar features and the label."""
     rows = revenue_base(tables, start, end).filter(F.col("op_name").isNotNull() & F.col("kind").isNotNull())
     agg = rows.groupBy("full_date", "op_name", "kind").agg(
-        F.count(F.lit(1)).alias("n_ops"), F.sum("amount").alias("t"))
+        F.count(F.lit(1)).alias("n_ops"), F.sum("amount").alias("t"), exact_mean("amount").alias("avg_amount"))
     return agg.select(
-        "full_date", "op_name", "kind", *calendar_features(F.col("full_date")), "n_ops",
-        (F.col("t") / F.col("n_ops")).cast("double").alias("avg_amount"),
+        "full_date", "op_name", "kind", *calendar_features(F.col("full_date")), "n_ops", "avg_amount",
         F.col("t").cast("double").alias("label"))
 
 
@@ -173,7 +180,7 @@ SELECT full_date, op_name, kind, CAST(month(full_date) AS INTEGER) AS month,
        CAST(isodow(full_date) - 1 AS INTEGER) AS weekday, CAST(day(full_date) AS INTEGER) AS day,
        CAST(CASE WHEN isodow(full_date) >= 6 THEN 1 ELSE 0 END AS INTEGER) AS weekend,
        CAST((day(full_date) - 1) // 7 + 1 AS INTEGER) AS week_of_month,
-       count(*) AS n_ops, CAST(sum(amount) / count(*) AS DOUBLE) AS avg_amount, CAST(sum(amount) AS DOUBLE) AS label
+       count(*) AS n_ops, CAST(sum(amount) AS DOUBLE) / nullif(count(amount), 0) AS avg_amount, CAST(sum(amount) AS DOUBLE) AS label
 FROM rv WHERE op_name IS NOT NULL AND kind IS NOT NULL GROUP BY full_date, op_name, kind
 """
 
@@ -186,7 +193,7 @@ def _revenue_scopes(ledger: DataFrame, tables, ops) -> DataFrame:
                       lambda s: s.isNotNull())
     exploded = rows.select(F.explode(scopes).alias("scope"), "amount")
     return exploded.groupBy("scope").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("amount").alias("total"), F.avg("amount").alias("mean"))
+        F.count(F.lit(1)).alias("n"), F.sum("amount").alias("total"), exact_mean("amount").alias("mean"))
 
 
 def reconcile_sources(tables, secondary_ledger: DataFrame, ops=S.REVENUE_OPS) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerstar import schema as S
 from ledgerstar.functions import age_band, hour_of_day, is_business, is_consumer, kind_class
 from ledgerstar.operators.ledger import (
-    ledger_rows, payment_filter, purchases, with_operation_names,
+    exact_mean, ledger_rows, payment_filter, purchases, with_operation_names,
 )
 from ledgerstar.plans.accounts import AGE_BAND_SQL, LAT_SQL, LON_SQL, streets
 from ledgerstar.plans.sql_common import BASE_CTES
@@ -35,11 +35,11 @@ SELECT tx_id, date_id, tx_time, op_id, sender_id, receiver_id, amount, loaded_at
 
 def monthly_avg_spend(tables, year: int = 2024) -> DataFrame:
     """Mean monthly spend per paying account (shop and business-to-business payments)."""
-    rows = ledger_rows(tables, calendar=True, sender=True, receiver=True)
+    rows = ledger_rows(tables, calendar=True, sender=True, receiver=True, days=F.col("yr") == year)
     rows = rows.filter((F.col("yr") == year) & payment_filter())
     per_sender = rows.groupBy("sender_id", "mo").agg(F.round(F.sum("amount"), 2).alias("spend"))
     return per_sender.groupBy("mo").agg(
-        _money(F.avg("spend")).alias("avg_spend"),
+        F.round(exact_mean("spend"), 2).alias("avg_spend"),
         F.count("sender_id").alias("n_users"))  # groups are unique per (sender, month)
 
 
@@ -60,10 +60,11 @@ def monthly_avg_cashback(tables, year: int = 2024, ops=S.CASHBACK_OPS) -> DataFr
     Accounts are not consulted: unknown receivers count, and a null receiver
     forms its own group in the mean but not in the receiver count.
     """
-    rows = ledger_rows(tables, calendar=True).filter((F.col("yr") == year) & F.col("op_id").isin(*ops))
+    rows = ledger_rows(tables, calendar=True, days=F.col("yr") == year)
+    rows = rows.filter((F.col("yr") == year) & F.col("op_id").isin(*ops))
     per_receiver = rows.groupBy("receiver_id", "mo").agg(F.round(F.sum("amount"), 2).alias("saving"))
     return per_receiver.groupBy("mo").agg(
-        _money(F.avg("saving")).alias("avg_saving"),
+        F.round(exact_mean("saving"), 2).alias("avg_saving"),
         F.count("receiver_id").alias("n_users"),  # groups are unique per (receiver, month)
         _money(F.sum("saving")).alias("total"))
 
@@ -81,8 +82,9 @@ FROM g GROUP BY mo
 
 def month_totals(tables, year: int = 2024, month: int = 12) -> DataFrame:
     """Distinct payment transactions and their total in one month (always one row)."""
-    rows = ledger_rows(tables, calendar=True, sender=True, receiver=True)
-    rows = rows.filter((F.col("yr") == year) & (F.col("mo") == month) & payment_filter())
+    month_days = (F.col("yr") == year) & (F.col("mo") == month)
+    rows = ledger_rows(tables, calendar=True, sender=True, receiver=True, days=month_days)
+    rows = rows.filter(month_days & payment_filter())
     return rows.agg(F.count_distinct("tx_id").alias("n_ops"), _money(F.sum("amount")).alias("total"))
 
 
@@ -132,7 +134,7 @@ FROM pu GROUP BY 1, 2
 
 def avg_ticket_by_channel(tables) -> DataFrame:
     """Mean purchase amount per payment channel (not rounded)."""
-    means = purchases(tables).groupBy("op_id").agg(F.avg("amount").cast("double").alias("avg_ticket"))
+    means = purchases(tables).groupBy("op_id").agg(exact_mean("amount").alias("avg_ticket"))
     return with_operation_names(means, tables.operations).select("op_id", "op_name", "avg_ticket")
 
 
@@ -205,7 +207,7 @@ def avg_ticket_by_zone(tables) -> DataFrame:
     rows = purchases(tables).select("amount", F.col("sender_address_id").alias("address_id"))
     joined = rows.join(F.broadcast(streets(tables.addresses)), "address_id")
     return joined.groupBy("street", "coords", "lat", "lon").agg(
-        F.avg("amount").cast("double").alias("avg_ticket"))
+        exact_mean("amount").alias("avg_ticket"))
 
 
 AVG_TICKET_BY_ZONE_SQL = f"""

@@ -14,7 +14,7 @@ PRIMARY, FALLBACK = "primary", "fallback"
 
 def _readable_primary(spark: SparkSession, path: str) -> DataFrame:
     df = spark.read.schema(LEDGER).parquet(path)
-    df.limit(1).collect()  # cheap probe: opens one file footer and row group
+    df.count()  # reads no column, but opens the footer of every file, on the executors
     return df
 
 
