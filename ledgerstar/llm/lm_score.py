@@ -214,7 +214,7 @@ def score_texts(docs: DataFrame, learn_from: Column, key: str = "doc_id", text:
     tokens, kinds = totals.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     frequent, n = most_frequent(totals.where(F.col("word") != int(END)), (1 << BITS) - FIRST_WORD)
     symbols = Symbols(frequent)
-    automaton = BackoffAutomaton(*most_frequent(count_runs(docs.where(learn_from), text, symbols), RUNS))
+    automaton = BackoffAutomaton(*most_frequent(stored(count_runs(docs.where(learn_from), text, symbols), "word_runs"), RUNS))
     shared = spark.sparkContext.broadcast((symbols, automaton))
     ends = totals.where(F.col("word") == int(END)).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     rare_tokens, rare_kinds = tokens - ends - int(n.sum()), kinds - (ends > 0) - len(frequent)
