@@ -21,7 +21,10 @@ from ledgerstar.plans import forecast as _forecast
 from ledgerstar.plans import registry as _registry
 from ledgerstar.plans import revenue as _revenue
 from ledgerstar.plans import spending as _spending
+from ledgerstar.plans import statements as _statements
+from ledgerstar.plans.store import ResultStore
 from ledgerstar.session import job_folder
+from ledgerstar.sources import accounts_history as _history
 from ledgerstar.sources import accounts_merge as _merge
 from ledgerstar.sources import load as _load
 from ledgerstar.sources.fallback import read_ledger_with_source
@@ -245,11 +248,15 @@ def registry_folder(spark: SparkSession, tables_dir: str) -> str:
     return job_folder(spark, tables_dir, "models")
 
 
-def forecast_run(spark: SparkSession, tables_dir: str, extract_path: str | None = None):
-    """A forecast over the primary ledger (or its text extract when the primary is unreadable)."""
-    tables = _t(spark, tables_dir)
-    ledger, source = read_ledger_with_source(spark, f"{tables_dir}/ledger.parquet", extract_path)
-    tables = tables.with_tables(ledger=ledger)
+def forecast_tables(spark: SparkSession, tables_dir: str):
+    """The tables to forecast from and where the ledger came from: the primary table, or the text extract
+    ``ledger_csv`` beside it when the primary is unreadable."""
+    ledger, source = read_ledger_with_source(spark, f"{tables_dir}/ledger.parquet", f"{tables_dir}/ledger_csv")
+    return _t(spark, tables_dir).with_tables(ledger=ledger), source
+
+
+def forecast_run(spark: SparkSession, tables_dir: str):
+    tables, source = forecast_tables(spark, tables_dir)
     return _forecast.ForecastRun(tables, registry_folder(spark, tables_dir), source=source)
 
 
@@ -342,11 +349,9 @@ def transactions_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def predictions_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
-    tables = _t(spark, tables_dir)
-    ledger, source = read_ledger_with_source(spark, f"{tables_dir}/ledger.parquet", None)
+    tables, source = forecast_tables(spark, tables_dir)
     return _dashboards.run_predictions_dashboard(
-        tables.with_tables(ledger=ledger), job_folder(spark, tables_dir, "dashboards", "predictions"),
-        registry_folder(spark, tables_dir), source=source)
+        tables, job_folder(spark, tables_dir, "dashboards", "predictions"), registry_folder(spark, tables_dir), source=source)
 
 
 # Load and merge jobs.
@@ -358,6 +363,35 @@ def key_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _load.key_checks(_t(spark, tables_dir))
 
 
+def account_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the history from the accounts and all extracts, store it and read it back."""
+    tables = _t(spark, tables_dir)
+    history = _history.extended_history(_history.first_states(tables.accounts), tables.account_extracts)
+    store = ResultStore(spark, job_folder(spark, tables_dir, "account_history"))
+    run_id = store.new_run()
+    store.commit(run_id, {"account_history": store.write(run_id, "account_history", history)})
+    return store.written(run_id, "account_history", history)
+
+
+# Statements.
+def account_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _statements.account_statements(_t(spark, tables_dir))
+
+
+def business_recirculation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _statements.business_recirculation(_t(spark, tables_dir))
+
+
+def cashback_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _statements.cashback_reconciliation(_t(spark, tables_dir), job_folder(spark, tables_dir, "cashback_review"))
+
+
+REFERENCE_SQL["account_history"] = _history.ACCOUNT_HISTORY_SQL
+REFERENCE_SQL["account_statements"] = _statements.ACCOUNT_STATEMENTS_SQL
+REFERENCE_SQL["business_recirculation"] = _statements.BUSINESS_RECIRCULATION_SQL
+REFERENCE_SQL["cashback_reconciliation"] = _statements.CASHBACK_RECONCILIATION_SQL
+
+
 def merge_account_extracts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the extracts into the accounts, store the merged table and read it back."""
     tables = _t(spark, tables_dir)

@@ -52,10 +52,10 @@ DASHBOARDS = {"landing": LANDING, "clients": CLIENTS, "transactions": TRANSACTIO
 
 def shared_enriched(tables, store: ResultStore, run_id: str):
     """Tables with the run's stored enriched ledger attached."""
-    store.write(run_id, "_enriched", build_enriched(tables), partition_by=["yr"])
-    enriched = tables.spark.read.parquet(store.result_folder(run_id, "_enriched"))
+    enriched = build_enriched(tables)
+    store.write(run_id, "_enriched", enriched, partition_by=["yr"])
     shared = tables.with_tables()
-    shared.enriched = enriched
+    shared.enriched = store.written(run_id, "_enriched", enriched)
     return shared
 
 
@@ -83,13 +83,15 @@ def run_dashboard(tables, name: str, out_dir: str, force: bool = False,
 def run_predictions_dashboard(tables, out_dir: str, registry_dir: str, as_of: str = DEFAULT_AS_OF,
                               source: str = "primary", force: bool = False,
                               max_age_s: float = RESULT_LIFETIME_S) -> DataFrame:
-    """Forecast report, daily forecast and breakdowns of one forecast run, stored together."""
+    """Forecast report, daily forecast and breakdowns of one forecast run, stored together.
+
+    Only fee rows of a few months matter here, so no enriched ledger is stored.
+    """
     store = ResultStore(tables.spark, out_dir)
     if not force and store.fresh(max_age_s):
         return store.summary()
     run_id = store.new_run()
-    shared = shared_enriched(tables, store, run_id)
-    run = ForecastRun(shared, registry_dir, as_of, source)
+    run = ForecastRun(tables, registry_dir, as_of, source)
     store.write(run_id, "_calibrated", run.calibrated)
     run.use_calibrated(tables.spark.read.parquet(store.result_folder(run_id, "_calibrated")))
     counts = {

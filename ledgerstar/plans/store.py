@@ -43,13 +43,21 @@ class ResultStore:
         return f"{self.run_folder(run_id)}/{name}"
 
     def write(self, run_id: str, name: str, df: DataFrame, partition_by: list[str] | None = None) -> int:
-        """Write one result into the (new) run folder; returns its row count."""
+        """Write one result into the (new) run folder; returns its row count.
+
+        Partitioned results are first dealt by their partition columns, so each
+        folder gets few files; adaptive execution splits the large ones.
+        """
         path = self.result_folder(run_id, name)
-        writer = df.write.mode("errorifexists")
         if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-        return self.spark.read.parquet(path).count()
+            df.hint("rebalance", *partition_by).write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
+        else:
+            df.write.mode("errorifexists").parquet(path)
+        return self.written(run_id, name, df).count()
+
+    def written(self, run_id: str, name: str, df: DataFrame) -> DataFrame:
+        """The stored copy of ``df``. Its schema is given, as a partitioned result without rows leaves no file."""
+        return self.spark.read.schema(df.schema).parquet(self.result_folder(run_id, name))
 
     def write_json(self, run_id: str, name: str) -> str:
         """A JSON-lines copy of one stored result, for web front ends; returns its folder."""

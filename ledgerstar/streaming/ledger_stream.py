@@ -140,9 +140,9 @@ class LedgerStream:
         attempt = uuid.uuid4().hex
         incoming = (batch.groupBy(*S.LEDGER_KEY).agg(F.min("loaded_at").alias("loaded_at"))
                     .withColumn("month", value_month()))
-        stored = self.read_table().filter(F.col("batch_id") != batch_id)
-        months = incoming.select("month").distinct()
-        stored = stored.join(F.broadcast(months), "month", "left_semi").select(
+        # Months are few and known here, so the scan skips the folders of all others.
+        months = [row["month"] for row in batch.select(value_month().alias("month")).distinct().collect()]
+        stored = self.read_table().filter((F.col("batch_id") != batch_id) & F.col("month").isin(months)).select(
             *S.LEDGER_KEY, F.col("loaded_at").alias("stored_loaded_at"))
         cond = [incoming[c].eqNullSafe(stored[c]) for c in S.LEDGER_KEY]
         joined = incoming.join(stored, cond, "left").select(incoming["*"], stored["stored_loaded_at"]).persist()

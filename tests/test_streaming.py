@@ -1,10 +1,13 @@
 """The ledger stream gives the batch results whatever the batches, restarts and redeliveries."""
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from ledgerstar.operators.ledger import dedup_ledger
 from ledgerstar.plans import activity as V
 from ledgerstar.plans import flows as W
+from ledgerstar.schema import ACCOUNTS, DATES, LEDGER, OPERATIONS
 from ledgerstar.sources.tables import star_tables
 from ledgerstar.streaming import LedgerStream
 from tests.compare import diff_rows
@@ -42,6 +45,18 @@ def test_stream_equals_batch(spark, data_root, tmp_path):
                          [tuple(r) for r in query(tables).collect()]) == []
 
 
+def test_copies_out_of_order_keep_the_earliest_load(spark, tmp_path):
+    stream = LedgerStream(spark, "", str(tmp_path / "state"), spark.createDataFrame([], ACCOUNTS),
+                          spark.createDataFrame([], OPERATIONS), spark.createDataFrame([], DATES))
+    rows = [(1, "20240501", None, 1, "a", "b", None, dt.datetime(2024, 5, day)) for day in (9, 3)]
+    rows.append((2, "2024x", None, 1, "a", "b", None, dt.datetime(2024, 5, 9)))
+    for batch_id, row in enumerate(rows):
+        stream.process_batch(spark.createDataFrame([row], LEDGER), batch_id)
+    found = {r["tx_id"]: r for r in stream.ingested().collect()}
+    assert len(found) == 2
+    assert found[1]["loaded_at"].day == 3 and found[1]["month"] == "202405" and found[2]["month"] == "invalid"
+
+
 def test_replayed_and_unfinished_batches_count_once(spark, data_root, tmp_path):
     tables = star_tables(spark, f"{data_root}/sf0.001")
     stream = LedgerStream(spark, str(tmp_path / "unused"), str(tmp_path / "state"), tables.accounts,
