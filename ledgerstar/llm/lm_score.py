@@ -193,7 +193,8 @@ def score_texts(docs: DataFrame, learn_from: Column, key: str = "doc_id", text:
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     blocks = size // BLOCK_BYTES + 1
     partitions = max(blocks, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    dealt = docs.select(F.pmod(F.xxhash64(key), F.lit(blocks)).alias("block"), F.col(key).alias("key"), F.col(text).alias("text"),
+    # The text takes part too, so that rows which share a key, or have none, don't meet in one block.
+    dealt = docs.select(F.pmod(F.xxhash64(key, text), F.lit(blocks)).alias("block"), F.col(key).alias("key"), F.col(text).alias("text"),
                         F.coalesce(learn_from, F.lit(False)).alias("learn"))
 
     def ask(table: pa.Table) -> pa.Table:
