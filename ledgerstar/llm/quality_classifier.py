@@ -14,22 +14,24 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerstar.llm.quality_rules import sums_between, word_statistics
+from ledgerstar.llm.quality_rules import word_statistics
 from ledgerstar.llm.scratch import stored
 from ledgerstar.llm.word_blocks import Texts, byte_set, texts_of
 
 #: Kinds of characters whose share of a text is a feature.
-KINDS = [byte_set((0x41, 0x5A)), byte_set((0x61, 0x7A)), byte_set((0x30, 0x39)), byte_set((0x80, 0xFF)), byte_set((0x0A, 0x0A)),
-         *(byte_set((ord(c), ord(c))) for c in "!#$%&*|.,;:?/\\<>(){}[]@_=+-~^'\"")]
+KINDS = np.stack([byte_set((0x41, 0x5A)), byte_set((0x61, 0x7A)), byte_set((0x30, 0x39)), byte_set((0x80, 0xFF)), byte_set((0x0A, 0x0A)),
+                  *(byte_set((ord(c), ord(c))) for c in "!#$%&*|.,;:?/\\<>(){}[]@_=+-~^'\"")], axis=1).astype(float)
 
 
 def surface_features(texts: Texts) -> np.ndarray:
     """Shares of character kinds, repetition and length: a row for each text."""
-    size = np.maximum(np.diff(texts.offsets), 1)
+    size = np.diff(texts.offsets)
+    places = np.repeat(np.arange(len(size)) * 256, size) + texts.data
+    byte_counts = np.bincount(places, minlength=len(size) * 256).reshape(-1, 256)
     words, characters, _, lines, repeated = (x.astype(float) for x in word_statistics(texts))
-    shares = [np.sqrt(sums_between(kind[texts.data], texts.offsets) / size) for kind in KINDS]
+    shares = np.sqrt(byte_counts @ KINDS / np.maximum(size, 1)[:, None])
     some = np.maximum(words, 1)
-    return np.stack([*shares, np.log1p(words) / 10, characters / some / 10, repeated / some, lines / some, words == 0], axis=1)
+    return np.column_stack([shares, np.log1p(words) / 10, characters / some / 10, repeated / some, lines / some, words == 0])
 
 
 def fit_non_negative(good: np.ndarray, mixed: np.ndarray, share: float, passes: int = 1500, rate: float = 0.05, decay: float = 1e-4) -> np.ndarray:
