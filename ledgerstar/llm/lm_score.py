@@ -1,12 +1,12 @@
 """Score texts with a word n-gram language model in the form of a weighted backoff automaton.
 
-Each run of frequent words seen in training is a state, and an arc reads one word. Where a state has no arc for a word,
-its failure arc leads, at a cost, to the state that has forgotten the oldest word. One pass from left to right carries
-the state and adds up log-probabilities. All rarer words read as one symbol, shared out among them by their counts, so
-the automaton has a fixed size.
+Each run of words seen in training is a state, and an arc reads one word. Where a state has no arc for a word, its
+failure arc leads, at a cost, to the state that has forgotten the oldest word. Along a text every state is known from the
+words before it, so the arcs of all its words are weighed at once.
 
-The counts of rarer words grow with the corpus and never meet in one place. Texts are dealt into blocks, each block asks
-for the counts of its own words, and block and answers are joined.
+The model grows with the corpus and never meets in one place. Texts are dealt into blocks. Each block sends the hashes of
+its runs, in order and cut into ranges, with how often it has them; each range adds up what all blocks sent and returns
+the totals in the same order. So a block gets exactly the part of the automaton that its own texts pass through.
 """
 
 from __future__ import annotations
@@ -19,166 +19,55 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerstar.llm.scratch import stored
-from ledgerstar.llm.word_blocks import WHITE_SPACE, Words, split_words, texts_of
-
-#: Words in a row that the automaton looks at, and bits of a word's symbol.
-ORDER, BITS = 3, 12
-#: Symbols of a text's start and end and of rarer words; frequent words follow. No symbol is 0.
-START, STOP, RARE, FIRST_WORD = 1, 2, 3, 4
-#: Most word runs that the automaton keeps; the rarest go, by whole powers of two of their counts.
-RUNS = 1 << 19
+from ledgerstar.llm.word_blocks import WHITE_SPACE, mix, split_words, texts_of
+
+#: For runs of two words, of three and so on: how many sightings the estimate from the shorter run is worth.
+PRIORS = (1000, 3)
+#: What each known word gives up for unknown ones.
 DISCOUNT = 0.75
-#: Stands for the end of a text among the words' hashes.
-END = np.int64(-1)
+#: Stand for the start and the end of a text among the words' hashes.
+START, END = np.uint64(1), np.uint64(2**64 - 1)
+FACTOR = np.uint64(0x9E3779B97F4A7C15)
 BLOCK_BYTES = 16 << 20
 
 
-def low(bits: int) -> np.uint64:
-    return np.uint64((1 << bits) - 1)
-
-
-class Symbols:
-    """Symbols of the frequent words, by hash."""
-
-    def __init__(self, words: np.ndarray):
-        self.words = np.sort(words)
-
-    def of(self, hashes: np.ndarray) -> np.ndarray:
-        if not len(self.words):
-            return np.full(len(hashes), RARE)
-        at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
-        return np.where(self.words[at] == hashes, at + FIRST_WORD, RARE)
-
-    def texts(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """Symbols of all texts, each with its end; and where each text starts."""
-        ends = words.first[1:] + np.arange(len(words.counts))
-        symbols = np.full(len(words.hashes) + len(ends), STOP)
-        inside = np.ones(len(symbols), bool)
-        inside[ends] = False
-        symbols[inside] = self.of(words.hashes.view(np.int64))
-        return symbols, np.append(0, ends + 1)
-
-
-def word_runs(symbols: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """For every symbol, the number of the run of up to ``ORDER`` symbols that ends with it; texts begin with a start."""
-    place = np.arange(len(symbols)) - np.repeat(starts[:-1], np.diff(starts))
-    numbers = symbols.astype(np.uint64)
-    for back in range(1, ORDER):
-        before = np.zeros(len(symbols), np.uint64)
-        before[back:] = symbols[:max(len(symbols) - back, 0)]
-        before[place < back] = 0
-        before[place == back - 1] = START
-        numbers |= before << np.uint64(BITS * back)
-    return numbers
-
-
-def count_runs(docs: DataFrame, text: str, symbols: Symbols) -> DataFrame:
-    """How often each run occurs; every task adds up its own first."""
-    shared = docs.sparkSession.sparkContext.broadcast(symbols)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept, weights = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        for batch in batches:
-            found = [kept]
-            for _, _, texts in texts_of(batch.column(0)).blocks():
-                found.append(word_runs(*shared.value.texts(split_words(texts, WHITE_SPACE, lower=True))))
-            numbers = np.concatenate(found)
-            weights = np.concatenate([weights, np.ones(len(numbers) - len(kept), np.int64)])
-            kept, inverse = np.unique(numbers, return_inverse=True)
-            weights = np.bincount(inverse, weights, len(kept)).astype(np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(kept.view(np.int64)), pa.array(weights)], ["run", "n"])
-
-    return docs.select(text).mapInArrow(count, "run bigint, n bigint").groupBy("run").agg(F.sum("n").alias("n"))
-
-
-def most_frequent(counted: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """First column and count ``n`` of at most ``limit`` rows: all whose count reaches some power of two."""
-    level = F.floor(F.log2("n")).cast("int")
-    sizes = {row[0]: row[1] for row in counted.groupBy(level.alias("level")).count().collect()}
-    least = max(sizes, default=0) + 1
-    while least > 0 and sum(n for size, n in sizes.items() if size >= least - 1) <= limit:
-        least -= 1
-    rows = counted.where(level >= least).toArrow()
-    return rows.column(0).to_numpy(), rows.column(1).to_numpy()
-
-
-class BackoffAutomaton:
-    """States are word runs. State 0 knows no history; it has an arc for every symbol."""
-
-    def __init__(self, runs: np.ndarray, counts: np.ndarray):
-        runs, grams = runs.astype(np.uint64), []
-        for order in range(1, ORDER + 1):
-            long = (runs >> np.uint64(BITS * (order - 1))) > 0
-            own, inverse = np.unique(runs[long] & low(BITS * order), return_inverse=True)
-            grams.append((own, np.bincount(inverse, counts[long], len(own))))
-        contexts = [np.unique(own >> np.uint64(BITS)) for own, _ in grams]
-        self.states = np.unique(np.concatenate([[np.uint64(0)], *contexts[1:]]))
-        self.failure = np.zeros(len(self.states), np.int64)
-        self.backoff = np.zeros(len(self.states))
-        chances = np.full(1 << BITS, 1 / (1 << BITS))
-        keys, logs = [], []
-        below, below_chances = np.arange(1 << BITS, dtype=np.uint64), chances
-        for order, (own, n) in enumerate(grams, 1):
-            if not len(own):
-                continue
-            context, at = np.unique(own >> np.uint64(BITS), return_inverse=True)
-            total, kinds = np.bincount(at, n), np.bincount(at)
-            shorter = below_chances[np.searchsorted(below, own & low(BITS * max(order - 1, 1)))]
-            rest = DISCOUNT * kinds / total
-            chance = np.maximum(n - DISCOUNT, 0) / total[at] + rest[at] * shorter
-            if order == 1:
-                every = np.full(1 << BITS, rest[0] / (1 << BITS))
-                every[own.astype(np.int64)] = chance
-                own, chance = np.arange(1 << BITS, dtype=np.uint64), every
-            else:
-                state = np.searchsorted(self.states, context)
-                self.backoff[state] = np.log(rest)
-                self.failure[state] = self.longest(context & low(BITS * (order - 2)))
-            keys.append(np.searchsorted(self.states, own >> np.uint64(BITS)).astype(np.int64) << BITS | (own & low(BITS)).astype(np.int64))
-            logs.append(np.log(chance))
-            below, below_chances = own, chance
-        if not keys:
-            keys, logs = [np.arange(1 << BITS)], [np.log(chances)]
-        keys, logs = np.concatenate(keys), np.concatenate(logs)
-        order = np.argsort(keys)
-        self.keys, self.logs = keys[order], logs[order]
-        read = self.states[self.keys >> BITS] << np.uint64(BITS) | (self.keys & ((1 << BITS) - 1)).astype(np.uint64)
-        self.next = self.longest(read & low(BITS * (ORDER - 1)))
-
-    def longest(self, history: np.ndarray) -> np.ndarray:
-        """The state that remembers most of each history."""
-        found = np.zeros(len(history), np.int64)
-        open_ = np.ones(len(history), bool)
-        for size in range(ORDER - 1, 0, -1):
-            own = history & low(BITS * size)
-            at = np.minimum(np.searchsorted(self.states, own), len(self.states) - 1)
-            hit = open_ & (self.states[at] == own)
-            found[hit] = at[hit]
-            open_ &= ~hit
-        return found
-
-    def read(self, symbols: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """Natural log-probability of every text, all read in step from left to right."""
-        lengths = np.diff(starts)
-        order = np.argsort(-lengths, kind="stable")
-        begins, lengths = starts[:-1][order], lengths[order]
-        state = np.full(len(order), self.longest(np.array([START], np.uint64))[0])
-        sums = np.zeros(len(order))
-        for place in range(int(lengths[0]) if len(lengths) else 0):
-            active = np.arange(np.searchsorted(-lengths, -place, "left"))
-            symbol = symbols[begins[active] + place].astype(np.int64)
-            while len(active):
-                key = state[active] << BITS | symbol
-                arc = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
-                hit = self.keys[arc] == key
-                sums[active[hit]] += self.logs[arc[hit]]
-                state[active[hit]] = self.next[arc[hit]]
-                active, symbol = active[~hit], symbol[~hit]
-                sums[active] += self.backoff[state[active]]
-                state[active] = self.failure[state[active]]
-        result = np.zeros(len(order))
-        result[order] = sums
-        return result
+def read_tokens(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of all texts, each text with its end; and where each text starts."""
+    tokens, counts = [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]
+    for _, _, texts in texts_of(column).blocks():
+        words = split_words(texts, WHITE_SPACE, lower=True)
+        tokens.append(np.insert(words.hashes, words.first[1:], END))
+        counts.append(words.counts + 1)
+    return np.concatenate(tokens), np.cumsum(np.concatenate(counts))[:-1]
+
+
+def before(values: np.ndarray, starts: np.ndarray, first: np.generic) -> np.ndarray:
+    """For every token the value of the one before it, and ``first`` where a text starts."""
+    moved = np.roll(values, 1)
+    moved[starts] = first
+    return moved
+
+
+def word_runs(tokens: np.ndarray, starts: np.ndarray) -> Iterator[np.ndarray]:
+    """Hashes of the single words, then of the runs of two, of three and so on that end with each token."""
+    runs = mix(tokens)
+    yield runs
+    for _ in PRIORS:
+        runs = mix(before(runs, starts, START) * FACTOR + tokens)
+        yield runs
+
+
+def add_up(table: pa.Table) -> pa.Table:
+    """Total counts of all runs in one range, for each block in the order in which it sent them."""
+    sent = [np.frombuffer(x.as_buffer(), np.uint64) for x in table.column("runs")]
+    n = np.concatenate([np.frombuffer(x.as_buffer(), np.uint32) for x in table.column("n")])
+    own, inverse = np.unique(np.concatenate(sent), return_inverse=True)
+    totals = np.bincount(inverse, n, len(own)).astype(np.int64)
+    parts = np.split(totals[inverse], np.cumsum([len(x) for x in sent])[:-1])
+    once = np.arange(len(sent)) == 0
+    return pa.table({"block": table.column("block"), "size": table.column("size"), "range": table.column("range"),
+                     "totals": pa.array([x.tobytes() for x in parts], pa.binary()),
+                     "tokens": once * totals.sum(), "kinds": once * np.count_nonzero(totals)})
 
 
 def score_texts(docs: DataFrame, learn_from: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -187,69 +76,57 @@ def score_texts(docs: DataFrame, learn_from: Column, key: str = "doc_id", text:
     Tokens are runs without white space, ignoring the case of A to Z, and the end of the text. The model learns from all
     texts where ``learn_from`` is true. ``base_score`` gives each token its count plus a half. Null and empty texts have
     one token, their end. Repeated rows are counted and scored each by themselves. An empty table gives an empty result;
-    without texts to learn from, all tokens are unknown.
+    without texts to learn from, all tokens are unknown. ``docs`` is read twice and must give the same rows each time.
     """
     spark = docs.sparkSession
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     blocks = size // BLOCK_BYTES + 1
     partitions = max(blocks, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    edges = np.arange(1, blocks, dtype=np.uint64) * np.uint64((2**64 - 1) // blocks)
     # The text takes part too, so that rows which share a key, or have none, don't meet in one block.
     dealt = docs.select(F.pmod(F.xxhash64(key, text), F.lit(blocks)).alias("block"), F.col(key).alias("key"), F.col(text).alias("text"),
                         F.coalesce(learn_from, F.lit(False)).alias("learn"))
 
-    def ask(table: pa.Table) -> pa.Table:
+    def send(table: pa.Table) -> pa.Table:
         block = table.column("block")[0].as_py()
-        learn = table.column("learn").to_numpy()
-        found, counts = [np.array([END])], [np.array([learn.sum()])]
-        for start, end, texts in texts_of(table.column("text")).blocks():
-            words = split_words(texts, WHITE_SPACE, lower=True)
-            hashes, inverse = np.unique(words.hashes.view(np.int64), return_inverse=True)
-            found.append(hashes)
-            counts.append(np.bincount(inverse, np.repeat(learn[start:end], words.counts), len(hashes)))
-        hashes, inverse = np.unique(np.concatenate(found), return_inverse=True)
-        n = np.bincount(inverse, np.concatenate(counts), len(hashes)).astype(np.int64)
-        return pa.table({"block": np.full(len(hashes), block), "word": hashes, "n": n})
-
-    asked = stored(dealt.drop("key").groupBy("block").applyInArrow(ask, "block bigint, word bigint, n bigint"), "block_words")
-    totals = stored(asked.where("n > 0").groupBy("word").agg(F.sum("n").alias("n")), "word_counts")
-    tokens, kinds = totals.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    frequent, n = most_frequent(totals.where(F.col("word") != int(END)), (1 << BITS) - FIRST_WORD)
-    symbols = Symbols(frequent)
-    automaton = BackoffAutomaton(*most_frequent(stored(count_runs(docs.where(learn_from), text, symbols), "word_runs"), RUNS))
-    shared = spark.sparkContext.broadcast((symbols, automaton))
-    ends = totals.where(F.col("word") == int(END)).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    rare_tokens, rare_kinds = tokens - ends - int(n.sum()), kinds - (ends > 0) - len(frequent)
-    answers = asked.select("block", "word").join(totals, "word")
-
-    def base(n: np.ndarray) -> np.ndarray:
-        return np.log10((n + 0.5) / (tokens + 0.5 * (kinds + 1)))
-
-    def score(texts_table: pa.Table, counts: pa.Table) -> pa.Table:
-        known, count_of = counts.column("word").to_numpy(), counts.column("n").to_numpy()
-        order = np.argsort(known)
-        known, count_of = np.append(known[order], np.iinfo(np.int64).max), np.append(count_of[order], 0)
-
-        def counted(hashes: np.ndarray) -> np.ndarray:
-            at = np.searchsorted(known, hashes)
-            return np.where(known[at] == hashes, count_of[at], 0)
-
-        symbols, automaton = shared.value
-        columns: list[list[np.ndarray]] = [[], [], [], []]
-        for _, _, texts in texts_of(texts_table.column("text")).blocks():
-            words = split_words(texts, WHITE_SPACE, lower=True)
-            hashes, inverse = np.unique(words.hashes.view(np.int64), return_inverse=True)
-            n = counted(hashes)
-            # A rare word's part of their common symbol. Unknown words are one of them, and get what the discount saves.
-            part = np.where(n > 0, n - DISCOUNT, max(DISCOUNT * rare_kinds, 1)) / max(rare_tokens, 1)
-            part[symbols.of(hashes) != RARE] = 1
-            for column, values, last in zip(columns, (np.ones(len(n)), n > 0, base(n), np.log10(part)), (1, ends > 0, base(ends), 0), strict=True):
-                column.append(np.diff(np.concatenate([[0.0], np.cumsum(values[inverse])])[words.first]) + last)
-            columns[3][-1] += automaton.read(*symbols.texts(words)) / np.log(10)
-        n_tokens, n_known, base_score, own = (np.concatenate([np.zeros(0), *column]) for column in columns)
-        return pa.table({"key": texts_table.column("key"), "n_tokens": n_tokens.astype(np.int64), "n_known": n_known.astype(np.int64),
-                         "train_tokens": np.full(len(n_tokens), tokens), "base_score": base_score, "score": own})
+        tokens, starts = read_tokens(table.column("text"))
+        learn = np.repeat(table.column("learn").to_numpy(), np.diff(np.append(starts, len(tokens))))
+        rows = []
+        for order, runs in enumerate(word_runs(tokens, starts), 1):
+            own, inverse = np.unique(runs, return_inverse=True)
+            n = np.bincount(inverse, learn, len(own)).astype(np.uint32)
+            cuts = np.searchsorted(own, edges)
+            rows += [(block, order, i, a.tobytes(), b.tobytes()) for i, (a, b) in enumerate(zip(np.split(own, cuts), np.split(n, cuts), strict=True))]
+        return pa.table(list(map(pa.array, zip(*rows, strict=True))), ["block", "size", "range", "runs", "n"])
+
+    sent = dealt.drop("key").groupBy("block").applyInArrow(send, "block bigint, size bigint, range bigint, runs binary, n binary")
+    answers = stored(sent.repartition(partitions, "size", "range").groupBy("size", "range").applyInArrow(
+        add_up, "block bigint, size bigint, range bigint, totals binary, tokens bigint, kinds bigint"), "word_runs")
+    tokens, kinds = answers.where("size = 1").agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("kinds"), F.lit(0))).first()
+
+    def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        words, starts = read_tokens(texts.column("text"))
+        answers = answers.sort_by([("size", "ascending"), ("range", "ascending")])
+        totals = np.frombuffer(b"".join(answers.column("totals").to_pylist()), np.int64)
+        counts = []
+        for runs in word_runs(words, starts):
+            own, inverse = np.unique(runs, return_inverse=True)
+            counts.append(totals[:len(own)][inverse])
+            totals = totals[len(own):]
+        if len(totals):
+            raise ValueError("the texts changed between two reads")
+        single = counts[0]
+        chance = np.where(single > 0, single - DISCOUNT, max(DISCOUNT * kinds, 1)) / max(tokens, 1)
+        for prior, shorter, n in zip(PRIORS, counts, counts[1:], strict=False):
+            # Every text has one start and one end. Where n is 0, this is the failure arc and then the shorter state's arc.
+            chance = (n + prior * chance) / (before(shorter, starts, single[-1]) + prior)
+        base = np.log10((single + 0.5) / (tokens + 0.5 * (kinds + 1)))
+        return pa.table({"key": texts.column("key"), "n_tokens": np.diff(np.append(starts, len(words))),
+                         "n_known": np.add.reduceat((single > 0).astype(np.int64), starts), "train_tokens": np.full(len(starts), tokens),
+                         "base_score": np.add.reduceat(base, starts), "score": np.add.reduceat(np.log10(chance), starts)})
 
     kind = docs.schema[key].dataType.simpleString()
-    return (dealt.drop("learn").repartition(partitions, "block").groupBy("block").cogroup(answers.repartition(partitions, "block").groupBy("block"))
+    return (dealt.drop("learn").repartition(partitions, "block").groupBy("block")
+            .cogroup(answers.select("block", "size", "range", "totals").repartition(partitions, "block").groupBy("block"))
             .applyInArrow(score, f"key {kind}, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double")
             .withColumnRenamed("key", key))
