@@ -1,8 +1,9 @@
 """Find passages of benchmark items in a corpus with a positional inverted index.
 
 An item's passage is a run of ``window`` words. To look a passage up, start from its rarest words: fetch where they
-stand in the corpus, subtract their places in the item, and keep the alignments on which several agree. Only those few
-are compared word by word. So the index holds postings of the rarest word or two of each passage, not of all words.
+stand in the corpus, and subtract their places in the item. If up to three words of a passage may differ, one of any four
+agrees, so the four rarest find every near passage. Each posting holds a byte for every word around it, which rules out
+most alignments; only the rest are compared word by word.
 """
 
 from __future__ import annotations
@@ -19,8 +20,6 @@ from ledgerstar.llm.hash_filter import hash_filter, passes
 from ledgerstar.llm.scratch import stored
 from ledgerstar.llm.word_blocks import NOT_ALPHANUMERIC, Words, split_words, texts_of
 
-ANCHORS = 2
-
 
 def alphanumeric_words(column: pa.Array) -> Iterator[tuple[int, int, Words]]:
     for start, end, texts in texts_of(column).blocks():
@@ -53,8 +52,20 @@ def word_counts(docs: DataFrame, text: str, wanted: np.ndarray) -> DataFrame:
     return docs.select(text).mapInArrow(count, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def rarest_words(items: DataFrame, counts: DataFrame, window: int) -> DataFrame:
-    """For every window of every item, its ``ANCHORS`` rarest words and their places; none for one that can't occur."""
+def surroundings(words: np.ndarray, first: np.ndarray, row: np.ndarray, at: np.ndarray, window: int, outside: int) -> pa.Array:
+    """A byte for every word less than ``window`` places from each ``at``; ``outside`` stands for those beyond its text."""
+    places = at[:, None] + np.arange(1 - window, window)
+    inside = (places >= first[row][:, None]) & (places < first[row + 1][:, None])
+    marks = np.full(places.shape, outside, np.uint8)
+    marks[inside] = words[places[inside]] % np.uint64(254) + np.uint64(2)
+    ends = np.arange(len(at) + 1, dtype=np.int32) * np.int32(2 * window - 1)
+    return pa.Array.from_buffers(pa.binary(), len(at), [None, pa.py_buffer(ends), pa.py_buffer(marks)])
+
+
+def rarest_words(items: DataFrame, counts: DataFrame, window: int, near: int) -> DataFrame:
+    """Of every window of every item, one more of its rarest words than may differ, with their places and surroundings.
+
+    Words that the corpus lacks are among the rarest, but have no postings and are left out."""
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
@@ -62,15 +73,16 @@ def rarest_words(items: DataFrame, counts: DataFrame, window: int) -> DataFrame:
                 n = np.array(ns)
                 size = min(window, len(n))
                 views = sliding_window_view(n, size)
-                places = np.argsort(views, axis=1, kind="stable")[:, :ANCHORS] + np.arange(len(views))[:, None]
-                for place in np.unique(places[views.min(axis=1) > 0]):
-                    rows.append((item, place))
+                rarest = np.argsort(views, axis=1, kind="stable")[:, :size - min(near, size) + 1]
+                places = np.unique(rarest + np.arange(len(views))[:, None])
+                rows += [(item, place) for place in places[n[places] > 0]]
             item, place = np.array(rows, np.int64).reshape(-1, 2).T
-            words = batch.column("words").take(pa.array(item))
-            at = words.offsets.to_numpy()[:-1] + place
+            first, hashes = batch.column("words").offsets.to_numpy(), batch.column("words").values.to_numpy()
+            at = first[item] + place
             yield pa.RecordBatch.from_arrays(
-                [batch.column("item").take(pa.array(item)), words, pa.array(place, pa.int32()), words.values.take(pa.array(at))],
-                ["item", "words", "place", "word"])
+                [batch.column("item").take(pa.array(item)), batch.column("words").take(pa.array(item)), pa.array(place, pa.int32()),
+                 pa.array(hashes[at]), surroundings(hashes.view(np.uint64), first, item, at, window, 0)],
+                ["item", "words", "place", "word", "around"])
 
     listed = (items.withColumn("row", F.monotonically_increasing_id())
               .select("row", "item", "words", F.posexplode("words").alias("place", "word"))
@@ -78,11 +90,11 @@ def rarest_words(items: DataFrame, counts: DataFrame, window: int) -> DataFrame:
               .groupBy("row").agg(F.first("item").alias("item"), F.first("words").alias("words"),
                                   F.sort_array(F.collect_list(F.struct("place", F.coalesce("n", F.lit(0)).alias("n")))).alias("ns"))
               .select("item", "words", F.col("ns.n").alias("ns")))
-    return listed.mapInArrow(pick, "item string, words array<bigint>, place int, word bigint")
+    return listed.mapInArrow(pick, "item string, words array<bigint>, place int, word bigint, around binary")
 
 
-def postings(docs: DataFrame, key: str, text: str, wanted: np.ndarray) -> DataFrame:
-    """The positional index: word, document and place of every occurrence of the words that pass the filter."""
+def postings(docs: DataFrame, key: str, text: str, wanted: np.ndarray, window: int) -> DataFrame:
+    """The positional index: word, document, place and surroundings of every occurrence of the words that pass the filter."""
     shared = docs.sparkSession.sparkContext.broadcast(wanted)
     kind = docs.schema[key].dataType.simpleString()
 
@@ -93,9 +105,22 @@ def postings(docs: DataFrame, key: str, text: str, wanted: np.ndarray) -> DataFr
                 doc = np.searchsorted(words.first, at, "right") - 1
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(words.hashes[at].view(np.int64)), batch.column(0).take(pa.array(doc + start)),
-                     pa.array(at - words.first[doc], pa.int32())], ["word", "doc", "at"])
+                     pa.array(at - words.first[doc], pa.int32()), surroundings(words.hashes, words.first, doc, at, window, 1)],
+                    ["word", "doc", "at", "found"])
+
+    return docs.select(key, text).mapInArrow(post, f"word bigint, doc {kind}, at int, found binary")
+
+
+def may_be_near(aligned: DataFrame, window: int, near: int) -> DataFrame:
+    """Drop alignments whose surroundings, ``around`` and ``found``, agree in too few places of every window."""
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            wanted, found = (texts_of(batch.column(name)).data.reshape(-1, 2 * window - 1) for name in ("around", "found"))
+            agree = sliding_window_view(wanted == found, window, axis=1).sum(axis=2).max(axis=1, initial=0)
+            least = np.minimum(batch.column("length").to_numpy(), near)
+            yield batch.filter(pa.array(agree >= least)).drop_columns(["around", "found"])
 
-    return docs.select(key, text).mapInArrow(post, f"word bigint, doc {kind}, at int")
+    return aligned.mapInArrow(compare, aligned.drop("around", "found").schema)
 
 
 def mark_aligned(words: np.ndarray, item: np.ndarray, shift: int, window: int, near: int) -> tuple[np.ndarray, np.ndarray]:
@@ -114,17 +139,17 @@ def find_benchmark_passages(docs: DataFrame, items: DataFrame, key: str = "doc_i
     """Per document: words, words inside passages of benchmark items, words inside near passages, and the items found.
 
     A passage is ``window`` consecutive words of an item; a shorter item is one passage. In a near passage at least
-    ``near`` words agree at their places, two of its rarest among them. Words ignore the case of A to Z. Null and empty
-    texts have no words and no passages; neither have items without words. Items that share an id count once. Repeated
-    documents are each reported. An empty table of either kind is fine.
+    ``near`` words agree at their places. Words ignore the case of A to Z. Null and empty texts have no words and no
+    passages; neither have items without words. Items that share an id count once. Repeated documents are each reported.
+    An empty table of either kind is fine.
     """
     listed = stored(item_words(items, item_key, item_text), "benchmark_words")
     counts = word_counts(docs, text, hash_filter(listed.select(F.explode("words").alias("word"))))
-    anchors = stored(rarest_words(listed, counts, window), "benchmark_anchors")
-    index = postings(docs, key, text, hash_filter(anchors.select("word")))
-    aligned = (index.join(anchors.select("item", "place", "word", F.size("words").alias("length"), F.xxhash64("words").alias("version")), "word")
-               .groupBy("doc", "item", "version", "length", (F.col("at") - F.col("place")).alias("shift")).agg(F.count("*").alias("agreeing"))
-               .where(F.col("agreeing") >= F.least("length", F.lit(ANCHORS))))
+    anchors = stored(rarest_words(listed, counts, window, near), "benchmark_anchors")
+    index = postings(docs, key, text, hash_filter(anchors.select("word")), window)
+    wanted = anchors.select("item", "place", "word", "around", F.size("words").alias("length"), F.xxhash64("words").alias("version"))
+    aligned = may_be_near(index.join(wanted, "word").select("doc", "item", "version", "length", (F.col("at") - F.col("place")).alias("shift"),
+                                                            "around", "found"), window, near).distinct()
     bodies = listed.select("item", "words", F.xxhash64("words").alias("version")).distinct()
     found = (aligned.join(bodies, ["item", "version"]).groupBy("doc")
              .agg(F.collect_list(F.struct("item", "shift", "words")).alias("aligned")))
