@@ -7,14 +7,18 @@ from pyspark.sql import functions as F
 
 from ledgerstar.llm.byte_bpe import decode, encode, read_ranks, vocabulary_file
 from ledgerstar.llm.decontaminate import contaminated, find_benchmark_passages
+from ledgerstar.llm.hard_negatives import mine_hard_negatives
 from ledgerstar.llm.jaccard_join import link_near_duplicates
 from ledgerstar.llm.language_id import identify_languages
+from ledgerstar.llm.lexical_search import index_documents, search
 from ledgerstar.llm.lm_score import score_texts
+from ledgerstar.llm.nearest_vectors import nearest
 from ledgerstar.llm.personal_data import KINDS, counted, find_personal_data, listed
 from ledgerstar.llm.quality_classifier import score_quality
 from ledgerstar.llm.quality_rules import judge_documents
 from ledgerstar.llm.sharding import shard_documents
 from ledgerstar.llm.url_reputation import Rule, judge_urls
+from ledgerstar.llm.vector_tiles import quantised
 
 URL_RULES = (Rule("block", "net", "/"), Rule("allow", "example.net", "/en/"), Rule("block", "example.com", "/de/"), Rule("allow", "org", "/fr/"))
 
@@ -93,3 +97,25 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = find_personal_data(table(spark, tables_dir, "documents"), ["doc_id"])
     counts = [counted("base", i).alias(f"n_{kind.name}") for i, kind in enumerate(KINDS)]
     return found.select("doc_id", *counts, F.sha2(listed(F.col("base")), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def documents_for_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fifty best documents for every benchmark item, by the terms they share."""
+    return search(index_documents(table(spark, tables_dir, "documents")), table(spark, tables_dir, "benchmark"), 50)
+
+
+def whole_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The embeddings in steps of 1/256, null where a component is missing or not finite."""
+    return table(spark, tables_dir, "embeddings").withColumn("embedding", quantised("embedding", 256))
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five embeddings most like every fiftieth one."""
+    found = nearest(whole_embeddings(spark, tables_dir), F.col("vec_id") % 50 == 0, 5, vector="embedding")
+    return found.withColumn("score", F.col("score").cast("long"))
+
+
+def hard_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows that score close to an anchor's positives but have another label, where a seventh of the labels is wrong."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return mine_hard_negatives(whole_embeddings(spark, tables_dir).withColumn("label", label), F.col("vec_id") % 100 == 0, vector="embedding")
