@@ -26,6 +26,22 @@ def utc_now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
 
+def _file_system(spark: SparkSession, path: str):
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), target
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    files, target = _file_system(spark, path)
+    return files.exists(target)
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder. Only for folders that the caller has written itself."""
+    files, target = _file_system(spark, path)
+    files.delete(target, True)
+
+
 class ResultStore:
     """Run folders plus an append-only commit log below ``base``."""
 
