@@ -8,6 +8,8 @@ session's workspace (``spark.checkpoint.dir``), in a folder per input.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerstar.operators import approx as _approx
@@ -15,11 +17,15 @@ from ledgerstar.operators import ledger as _ledger
 from ledgerstar.operators import quality as _quality
 from ledgerstar.plans import accounts as _accounts
 from ledgerstar.plans import activity as _activity
+from ledgerstar.plans import backtest as _backtest
+from ledgerstar.plans import circulation as _circulation
 from ledgerstar.plans import dashboards as _dashboards
 from ledgerstar.plans import flows as _flows
 from ledgerstar.plans import forecast as _forecast
 from ledgerstar.plans import registry as _registry
 from ledgerstar.plans import revenue as _revenue
+from ledgerstar.plans import saved_trees as _saved_trees
+from ledgerstar.plans import segments as _segments
 from ledgerstar.plans import spending as _spending
 from ledgerstar.plans import statements as _statements
 from ledgerstar.plans.store import ResultStore
@@ -286,13 +292,9 @@ def list_model_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def revert_model_version(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Re-point the registry to the version before the newest one (the newest when it is alone)."""
+    """Make the newest saved version before the latest one current, for all later forecasts over this folder."""
     tables = _t(spark, tables_dir)
-    folder = registry_folder(spark, tables_dir)
-    _forecast.current_model(tables, folder)
-    versions = _registry.list_model_versions(_registry.run_records(spark, folder)).select("version").limit(2)
-    target = [r["version"] for r in versions.collect()][-1]
-    return _registry.revert_model_version(spark, folder, target)
+    return _saved_trees.revert_to_saved_version(spark, registry_folder(spark, tables_dir), tables.model_runs, tables.table("model_trees"))
 
 
 def forecast_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -328,9 +330,27 @@ def forecast_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 REFERENCE_SQL["list_model_versions"] = _registry.LIST_MODEL_VERSIONS_SQL
+REFERENCE_SQL["revert_model_version"] = _saved_trees.REVERT_MODEL_VERSION_SQL
 REFERENCE_SQL["key_checks"] = _load.KEY_CHECKS_SQL
 
 
+def forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _backtest.forecast_backtest(_t(spark, tables_dir))
+
+
+# Members: how money moves between them, and groups of buyers. Both work in several rounds over stored tables.
+def _new_folder(spark: SparkSession, tables_dir: str, name: str) -> str:
+    return job_folder(spark, tables_dir, name, uuid.uuid4().hex[:12])
+
+
+def circulation_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _circulation.circulation_rank(_t(spark, tables_dir), _new_folder(spark, tables_dir, "circulation"))
+
+
+def consumer_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _segments.consumer_segments(_t(spark, tables_dir), _new_folder(spark, tables_dir, "segments"))
+
+
 # Dashboards: each stores its member results below the workspace, per input folder.
 def _dashboard(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return _dashboards.run_dashboard(_t(spark, tables_dir), name, job_folder(spark, tables_dir, "dashboards", name))

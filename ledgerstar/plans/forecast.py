@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerstar.plans import registry as R
+from ledgerstar.plans.saved_trees import SavedTrees
 from ledgerstar.plans.revenue import (
     calendar_features, day_summary, forecast_months, month_bounds, revenue_base, revenue_day_summary,
     revenue_stats, training_set,
@@ -68,11 +69,11 @@ def revenue_pipeline(params: dict = MODEL_PARAMS) -> Pipeline:
 
 
 def train_revenue_model(tables, start: str = TRAIN_START, end: str = TRAIN_END, params: dict = MODEL_PARAMS):
-    """Fit the revenue model; returns (model, categories and range, seconds spent)."""
+    """Fit the revenue model; returns (model, categories and range, seconds spent). Without labelled rows the model is None."""
     meta = revenue_categories(tables, start, end)
     data = coded_training_set(tables, meta["op_categories"], meta["kind_categories"], start, end)
     began = time.monotonic()
-    model = revenue_pipeline(params).fit(data)
+    model = None if data.isEmpty() else revenue_pipeline(params).fit(data)
     return model, meta, time.monotonic() - began
 
 
@@ -132,7 +133,7 @@ def retrain_revenue_model(tables, registry_dir: str, start: str = TRAIN_START, e
 def feature_importance(tables, registry_dir: str) -> DataFrame:
     """Importance of each feature in the current model version (sums to 1)."""
     record, model = current_model(tables, registry_dir)
-    weights = model.stages[-1].featureImportances.toArray()
+    weights = model.feature_weights(FEATURES) if isinstance(model, SavedTrees) else model.stages[-1].featureImportances.toArray()
     rows = [(record["version"], name, float(w)) for name, w in zip(FEATURES, weights)]
     return tables.spark.createDataFrame(rows, "version string, feature string, importance double")
 
@@ -246,8 +247,12 @@ class ForecastRun:
         self.as_of = as_of
         self.source = source
         self.record, self.model = current_model(tables, registry_dir)
-        self.grid = build_grid(tables, list(self.record["op_categories"] or []),
-                               list(self.record["kind_categories"] or []), as_of)
+        codes = [list(self.record[c] or []) for c in ("op_categories", "kind_categories")]
+        self.grid = build_grid(tables, *codes, as_of)
+        if isinstance(self.model, SavedTrees):
+            # A saved model may know other categories than today's; those it doesn't know have the code -1.
+            self.grid = forecast_grid(tables, as_of).withColumns(
+                {"op_code": category_code("op_name", codes[0]), "kind_code": category_code("kind", codes[1])})
         self.raw = predict_raw(self.model, self.grid)
         self.stats = revenue_stats(tables, as_of)
         self.calibrated = calibrate(self.raw, self.stats)

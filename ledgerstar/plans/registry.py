@@ -2,7 +2,8 @@
 
 Layout below a registry folder:
 
-* ``models/<version>/`` - the saved MLlib ``PipelineModel`` of a version;
+* ``models/<version>/`` - the saved MLlib ``PipelineModel`` of a version, or
+  its ``trees`` as table rows;
 * ``runs/``             - one metadata record per training run (the
   ``model_runs`` schema), appended as a new file per run;
 * ``current/``          - pointer records ``(version, set_at)``, appended; the
@@ -21,8 +22,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerstar.plans.store import path_exists
 from ledgerstar.schema import MODEL_RUNS
 
+#: Where a version's folder holds its trees as table rows.
+TREES = "/trees"
+
 POINTER = T.StructType([T.StructField("version", T.StringType()), T.StructField("set_at", T.TimestampType())])
 
 
@@ -96,21 +101,13 @@ def version_record(spark: SparkSession, registry_dir: str, version: str):
 
 
 def load_model(spark: SparkSession, registry_dir: str, version: str):
-    """(record, PipelineModel) of a version; raises when it cannot be loaded."""
+    """(record, model) of a version; raises when it cannot be loaded."""
+    from ledgerstar.plans.saved_trees import SavedTrees  # that module reads the registry too
+
     record = version_record(spark, registry_dir, version)
     if record is None:
         raise LookupError(f"model version {version} has no readable record")
-    return record, PipelineModel.load(record["model_path"])
-
-
-def revert_model_version(spark: SparkSession, registry_dir: str, version: str) -> DataFrame:
-    """Make ``version`` current again after checking that its record exists and its model loads."""
-    status, message = "current", "model loaded; pointer moved"
-    try:
-        load_model(spark, registry_dir, version)
-        set_current(spark, registry_dir, version)
-    except Exception as err:
-        status, message = "refused", f"{type(err).__name__}: {err}"
-    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    schema = "version string, status string, message string, checked_at timestamp"
-    return spark.createDataFrame([(version, status, message, now)], schema)
+    path = record["model_path"]
+    if path_exists(spark, path + TREES):
+        return record, SavedTrees(spark.read.parquet(path + TREES))
+    return record, PipelineModel.load(path)

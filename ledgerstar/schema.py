@@ -124,6 +124,22 @@ MODEL_RUNS = T.StructType([
     T.StructField("model_path", T.StringType()),
 ])
 
+TREE_NODE = T.StructType([
+    T.StructField("node", T.IntegerType()),
+    T.StructField("feature", T.StringType()),
+    T.StructField("threshold", T.DoubleType()),
+    T.StructField("left", T.IntegerType()),
+    T.StructField("right", T.IntegerType()),
+    T.StructField("value", T.DoubleType()),
+])
+
+MODEL_TREES = T.StructType([
+    T.StructField("model_path", T.StringType()),
+    T.StructField("tree_no", T.IntegerType()),
+    T.StructField("weight", T.DoubleType()),
+    T.StructField("nodes", T.ArrayType(TREE_NODE)),
+])
+
 TABLE_SCHEMAS = {
     "ledger": LEDGER,
     "accounts": ACCOUNTS,
@@ -132,4 +148,5 @@ TABLE_SCHEMAS = {
     "dates": DATES,
     "addresses": ADDRESSES,
     "model_runs": MODEL_RUNS,
+    "model_trees": MODEL_TREES,
 }

@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-TABLES = ["ledger", "accounts", "account_extracts", "operations", "dates", "addresses", "model_runs"]
+TABLES = ["ledger", "accounts", "account_extracts", "operations", "dates", "addresses", "model_runs", "model_trees"]
 
 
 def duck_connection(tables_dir: str) -> duckdb.DuckDBPyConnection:
