@@ -22,13 +22,15 @@ from ledgerstar.plans import circulation as _circulation
 from ledgerstar.plans import dashboards as _dashboards
 from ledgerstar.plans import flows as _flows
 from ledgerstar.plans import forecast as _forecast
+from ledgerstar.plans import holding as _holding
+from ledgerstar.plans import past_kinds as _past_kinds
 from ledgerstar.plans import registry as _registry
 from ledgerstar.plans import revenue as _revenue
 from ledgerstar.plans import saved_trees as _saved_trees
 from ledgerstar.plans import segments as _segments
+from ledgerstar.plans import spans as _spans
 from ledgerstar.plans import spending as _spending
 from ledgerstar.plans import statements as _statements
-from ledgerstar.plans.store import ResultStore
 from ledgerstar.session import job_folder
 from ledgerstar.sources import accounts_history as _history
 from ledgerstar.sources import accounts_merge as _merge
@@ -384,13 +386,13 @@ def key_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def account_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Build the history from the accounts and all extracts, store it and read it back."""
+    """Extend the stored history by the accounts and all extracts of this folder."""
     tables = _t(spark, tables_dir)
-    history = _history.extended_history(_history.first_states(tables.accounts), tables.account_extracts)
-    store = ResultStore(spark, job_folder(spark, tables_dir, "account_history"))
-    run_id = store.new_run()
-    store.commit(run_id, {"account_history": store.write(run_id, "account_history", history)})
-    return store.written(run_id, "account_history", history)
+    return _history.extend_stored_history(job_folder(spark, tables_dir, "account_history"), tables.accounts, tables.account_extracts)
+
+
+def ledger_with_past_kinds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _past_kinds.ledger_with_past_kinds(_t(spark, tables_dir), account_history(spark, tables_dir))
 
 
 # Statements.
@@ -398,6 +400,10 @@ def account_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _statements.account_statements(_t(spark, tables_dir))
 
 
+def money_holding_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _holding.money_holding_time(_t(spark, tables_dir))
+
+
 def business_recirculation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _statements.business_recirculation(_t(spark, tables_dir))
 
@@ -407,6 +413,8 @@ def cashback_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 REFERENCE_SQL["account_history"] = _history.ACCOUNT_HISTORY_SQL
+REFERENCE_SQL["ledger_with_past_kinds"] = _past_kinds.LEDGER_WITH_PAST_KINDS_SQL
+REFERENCE_SQL["money_holding_time"] = _holding.MONEY_HOLDING_TIME_SQL
 REFERENCE_SQL["account_statements"] = _statements.ACCOUNT_STATEMENTS_SQL
 REFERENCE_SQL["business_recirculation"] = _statements.BUSINESS_RECIRCULATION_SQL
 REFERENCE_SQL["cashback_reconciliation"] = _statements.CASHBACK_RECONCILIATION_SQL
@@ -424,6 +432,12 @@ def approx_daily_active(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _approx.approx_daily_active(_t(spark, tables_dir))
 
 
+def active_consumers_by_span(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the daily sketches of this folder's ledger and answer the usual spans from them."""
+    sketches = _spans.extend_daily_sketches(_t(spark, tables_dir), _new_folder(spark, tables_dir, "active_sketches"))
+    return _spans.active_in_spans(sketches)
+
+
 def approx_monthly_distinct_senders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _approx.approx_monthly_distinct_senders(_t(spark, tables_dir))
 

@@ -4,33 +4,32 @@ blanks. Classes match ignoring case and accents but not blanks, so
 
 from __future__ import annotations
 
+import string
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ledgerstar.schema import BUSINESS_KINDS, CONSUMER, KIND_CLASSES
 
-# Accented Latin letters (lower case) grouped by the plain letter they fold to.
-ACCENT_GROUPS = {
-    "a": "áàâäãåāăą",
-    "c": "çćč",
-    "d": "ď",
-    "e": "éèêëēĕėęě",
-    "i": "íìîïĩīĭį",
-    "n": "ñńň",
-    "o": "óòôöõōŏőø",
-    "s": "śš",
-    "t": "ť",
-    "u": "úùûüũūŭůűų",
-    "y": "ýÿ",
-    "z": "źžż",
-}
-ACCENTED = "".join(ACCENT_GROUPS.values())
-PLAIN = "".join(letter * len(group) for letter, group in ACCENT_GROUPS.items())
+def plain_letters() -> dict[str, str]:
+    """Each accented lower-case Latin letter with its plain one: Unicode writes it as that letter and combining marks."""
+    letters = {"ø": "o"}
+    for letter in map(chr, range(0x80, 0x2000)):
+        plain = "".join(c for c in unicodedata.normalize("NFD", letter) if not unicodedata.combining(c))
+        if plain != letter == letter.lower() and plain in string.ascii_lowercase and len(plain) == 1:
+            letters[letter] = plain
+    return letters
+
+
+PLAIN_LETTERS = plain_letters()
+COMBINING_MARKS = "".join(map(chr, range(0x300, 0x370)))
 
 
 def fold_text(col: Column | str) -> Column:
     """Lower case with accents removed; blanks kept."""
-    return F.translate(F.lower(F.col(col) if isinstance(col, str) else col), ACCENTED, PLAIN)
+    # Characters without a counterpart, here the combining marks, are removed.
+    return F.translate(F.lower(F.col(col) if isinstance(col, str) else col), "".join(PLAIN_LETTERS) + COMBINING_MARKS, "".join(PLAIN_LETTERS.values()))
 
 
 def kind_class(col: Column | str) -> Column:

@@ -5,28 +5,51 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-HISTORY_STATE = ["account_id", "kind", "address_id", "valid_from"]
+from ledgerstar.plans.store import ResultStore
+
+STATE = ["account_id", "kind", "address_id", "seen"]
 
 
 def first_states(accounts: DataFrame) -> DataFrame:
-    """The account table as the start of a history, valid since always."""
-    return accounts.select("account_id", "kind", "address_id", F.lit(None).cast("timestamp").alias("valid_from"))
+    """The account table as the first known states, seen at no certain time."""
+    return accounts.select("account_id", "kind", "address_id", F.lit(None).cast("timestamp").alias("seen"))
 
 
-def extended_history(history: DataFrame, extracts: DataFrame) -> DataFrame:
-    """The history with later extracts added: a row for each unbroken run of equal kind and address.
+def added_states(states: DataFrame, extracts: DataFrame) -> DataFrame:
+    """All states seen so far, one for each account and time; extracts may come repeatedly and in any order.
 
-    ``history`` is an earlier result or ``first_states``. Repeated extracts change nothing. Of different rows of one
-    account and time, the greatest kind counts, then the greatest address.
+    Of different rows of one account and time, the greatest kind counts, then the greatest address.
     """
-    later = extracts.select("account_id", "kind", "address_id", F.col("extracted_at").alias("valid_from"))
-    states = (history.select(*HISTORY_STATE).unionByName(later).groupBy("account_id", "valid_from")
-              .agg(F.max(F.struct("kind", "address_id")).alias("state")))
+    later = extracts.select("account_id", "kind", "address_id", F.col("extracted_at").alias("seen"))
+    seen = states.select(*STATE).unionByName(later).groupBy("account_id", "seen").agg(F.max(F.struct("kind", "address_id")).alias("state"))
+    return seen.select("account_id", "state.*", "seen")
+
+
+def dated_history(states: DataFrame) -> DataFrame:
+    """A row for each unbroken run of equal kind and address, with the times it was valid from and to."""
     in_time = Window.partitionBy("account_id").orderBy(F.asc_nulls_first("valid_from"))
-    changes = states.withColumn("before", F.lag("state").over(in_time)).filter(~F.col("state").eqNullSafe(F.col("before")))
+    rows = states.select("account_id", F.struct("kind", "address_id").alias("state"), F.col("seen").alias("valid_from"))
+    changes = rows.withColumn("before", F.lag("state").over(in_time)).filter(~F.col("state").eqNullSafe(F.col("before")))
     return changes.select("account_id", "state.kind", "state.address_id", "valid_from", F.lead("valid_from").over(in_time).alias("valid_to"))
 
 
+def extend_stored_history(base_dir: str, accounts: DataFrame, extracts: DataFrame) -> DataFrame:
+    """Add accounts and extracts to the history stored below ``base_dir`` and return it.
+
+    The states themselves are stored too: a late extract can split a run that later ones seemed to continue.
+    """
+    store = ResultStore(accounts.sparkSession, base_dir)
+    states = first_states(accounts)
+    if store.latest() is not None:
+        states = states.unionByName(store.read("states"))
+    run_id, states = store.new_run(), added_states(states, extracts)
+    counts = {"states": store.write(run_id, "states", states)}
+    history = dated_history(store.written(run_id, "states", states))
+    counts["account_history"] = store.write(run_id, "account_history", history)
+    store.commit(run_id, counts)
+    return store.written(run_id, "account_history", history)
+
+
 ACCOUNT_HISTORY_SQL = """
 WITH s AS (
   SELECT account_id, NULL::TIMESTAMP AS seen, kind, address_id FROM accounts

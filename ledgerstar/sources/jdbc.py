@@ -29,15 +29,24 @@ def read_jdbc_table(spark: SparkSession, url: str, table: str, properties: dict
     return reader.load()
 
 
-def jdbc_star_tables(spark: SparkSession, url: str, properties: dict | None = None,
-                     ledger_slices: int = 64, tx_id_bounds: tuple[int, int] = (0, 10**12),
-                     table_names: dict | None = None):
-    """StarTables whose tables are read over JDBC (the ledger sliced by ``tx_id``)."""
+def column_bounds(spark: SparkSession, url: str, table: str, column: str, properties: dict | None = None) -> tuple[int, int]:
+    """Least and greatest value of a column, found by the database; (0, 0) for an empty table."""
+    query = f"(SELECT min({column}) AS low, max({column}) AS high FROM {table}) bounds"
+    low, high = read_jdbc_table(spark, url, query, properties).first()
+    return (0, 0) if low is None else (int(low), int(high))
+
+
+def jdbc_star_tables(spark: SparkSession, url: str, properties: dict | None = None, ledger_slices: int = 64,
+                     tx_id_bounds: tuple[int, int] | None = None, table_names: dict | None = None):
+    """StarTables whose tables are read over JDBC.
+
+    The ledger is read in slices of ``tx_id`` between its least and greatest value, unless other bounds are given.
+    """
     names = {"ledger": "ledger", "accounts": "accounts", "operations": "operations", "dates": "dates",
              "addresses": "addresses"}
     names.update(table_names or {})
     frames = {name: read_jdbc_table(spark, url, names[name], properties) for name in names if name != "ledger"}
+    low, high = tx_id_bounds or column_bounds(spark, url, names["ledger"], "tx_id", properties)
     frames["ledger"] = read_jdbc_table(spark, url, names["ledger"], properties, partition_column="tx_id",
-                                       lower_bound=tx_id_bounds[0], upper_bound=tx_id_bounds[1],
-                                       num_partitions=ledger_slices)
+                                       lower_bound=low, upper_bound=high + 1, num_partitions=ledger_slices)
     return StarTables(spark, None, frames)

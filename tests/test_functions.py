@@ -3,7 +3,6 @@
 import datetime as dt
 import decimal
 
-
 from ledgerstar.functions import (
     age_band, flow_type, fold_kind, hour_of_day, kind_class, parse_date_id, parse_lat, parse_lon, valid_time,
 )
@@ -81,3 +80,11 @@ def test_flow_types_first_rule_wins(spark):
     df = spark.createDataFrame(rows, "op int, s string, r string, want string")
     got = df.select(flow_type("op", "s", "r").alias("got"), "want").collect()
     assert all(r["got"] == r["want"] for r in got), [tuple(r) for r in got if r["got"] != r["want"]]
+
+
+def test_kinds_match_whatever_the_accents(spark):
+    """Accented letters in one piece or as a letter and a combining mark; blanks still count."""
+    kinds = ["consumeŕ", "FREEĽANCER", "co\u0301mpany", "ǍSSOCIATIO\u0303N", "consumer ", "ĉonsumer", None]
+    rows = spark.createDataFrame([(i, k) for i, k in enumerate(kinds)], "i int, kind string")
+    found = [r[0] for r in rows.orderBy("i").select(kind_class("kind")).collect()]
+    assert found == ["consumer", "freelancer", "company", "association", None, "consumer", None]

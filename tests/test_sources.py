@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ledgerstar.schema import ACCOUNT_EXTRACTS, ACCOUNTS, LEDGER
 from ledgerstar.sources.accounts_merge import merge_account_extracts
 from ledgerstar.sources.extract import read_ledger_extract, read_table_extract
+from ledgerstar.sources import jdbc
 from ledgerstar.sources.jdbc import read_jdbc_table
 from ledgerstar.sources.fallback import load_with_fallback
 
@@ -108,3 +109,18 @@ def test_other_tables_read_from_extracts(spark):
 def test_partitioned_jdbc_read_needs_bounds(spark):
     with pytest.raises(ValueError):
         read_jdbc_table(spark, "jdbc:none://nowhere", "ledger", partition_column="tx_id")
+
+
+@pytest.mark.parametrize("bounds, slices", [((700, 799), (700, 800)), ((None, None), (0, 1))])
+def test_ledger_slices_span_its_own_ids(spark, monkeypatch, bounds, slices):
+    """Without a database: the reader is replaced, and the requests it gets are checked."""
+    asked = {}
+
+    def read(spark, url, table, properties=None, **options):
+        asked[table] = options
+        return spark.createDataFrame([bounds], "low long, high long")
+
+    monkeypatch.setattr(jdbc, "read_jdbc_table", read)
+    jdbc.jdbc_star_tables(spark, "jdbc:none://nowhere", ledger_slices=10)
+    assert "(SELECT min(tx_id) AS low, max(tx_id) AS high FROM ledger) bounds" in asked
+    assert asked["ledger"] == {"partition_column": "tx_id", "lower_bound": slices[0], "upper_bound": slices[1], "num_partitions": 10}

@@ -7,7 +7,7 @@ import pytest
 from ledgerstar import catalog
 from ledgerstar.plans.dashboards import DASHBOARDS, run_dashboard
 from ledgerstar.schema import ACCOUNT_EXTRACTS, ACCOUNTS, LEDGER
-from ledgerstar.sources.accounts_history import extended_history, first_states
+from ledgerstar.sources.accounts_history import added_states, dated_history, extend_stored_history, first_states
 from ledgerstar.sources.load import load_star_tables
 from ledgerstar.sources.tables import star_tables
 
@@ -37,16 +37,21 @@ def test_forecasts_fall_back_to_the_extract(spark, tmp_path):
     assert source == "fallback" and [r["tx_id"] for r in tables.ledger.collect()] == [7]
 
 
-def test_history_grows_with_later_extracts(spark):
+def test_history_grows_with_later_extracts(spark, tmp_path):
     def extract(day, kind, address):
         return ("a", None, kind, None, None, None, address, None, None, None, None, dt.datetime(2025, 1, day))
 
     accounts = spark.createDataFrame([("a", None, "consumer", None, None, None, 1, None, None, None, None)], ACCOUNTS)
     early, late = ([extract(1, "consumer", 1), extract(2, None, 1), extract(2, "company", None)],
                    [extract(3, "company", None), extract(4, "consumer", 1), extract(4, "consumer", 1)])
-    whole = extended_history(first_states(accounts), spark.createDataFrame(early + late, ACCOUNT_EXTRACTS))
-    parts = extended_history(first_states(accounts), spark.createDataFrame(early, ACCOUNT_EXTRACTS))
-    parts = extended_history(parts, spark.createDataFrame(late, ACCOUNT_EXTRACTS))
+    late.append(extract(3, "freelancer", 5))
+    frames = [spark.createDataFrame(rows, ACCOUNT_EXTRACTS) for rows in (early + late, early, late)]
+    whole = dated_history(added_states(first_states(accounts), frames[0]))
     rows = [(r.kind, r.address_id, r.valid_from and r.valid_from.day, r.valid_to and r.valid_to.day) for r in whole.orderBy("valid_from").collect()]
-    assert rows == [("consumer", 1, None, 2), ("company", None, 2, 4), ("consumer", 1, 4, None)]
-    assert parts.exceptAll(whole).count() == whole.exceptAll(parts).count() == 0
+    assert rows == [("consumer", 1, None, 2), ("company", None, 2, 3), ("freelancer", 5, 3, 4), ("consumer", 1, 4, None)]
+    # Also when a state between two equal ones comes last, and when an extract comes again.
+    for order in ([1, 2, 1], [2, 1]):
+        folder = str(tmp_path / f"history{len(order)}")
+        for i in order:
+            parts = extend_stored_history(folder, accounts, frames[i])
+        assert parts.exceptAll(whole).count() == whole.exceptAll(parts).count() == 0
