@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerstar.llm.scratch import stored
-from ledgerstar.llm.word_blocks import NOT_ALPHANUMERIC, Texts, split_words, texts_of
+from ledgerstar.llm.word_blocks import NOT_ALPHANUMERIC, Texts, pack_numbers, split_words, texts_of, unpack_numbers
 
 SHARD_BYTES = 16 << 20
 BLOCK = 64
@@ -39,27 +39,6 @@ INDEX_COLUMNS = "n_docs bigint, n_terms bigint, ids binary, lengths binary, term
 BLOCK_FIELDS = np.dtype([("first", np.uint32), ("start", np.uint32), ("most", np.uint32), ("least", np.uint32)])
 
 
-def pack_numbers(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Seven bits of a number in each byte, the last one marked; and where each number starts."""
-    sizes = 1 + sum((values >> bits > 0).astype(np.int64) for bits in (7, 14, 21, 28))
-    starts = np.cumsum(sizes) - sizes
-    packed = np.zeros(int(sizes.sum()), np.uint8)
-    for place in range(5):
-        left = sizes > place
-        packed[starts[left] + place] = (values[left] >> (7 * place)) & 127
-    packed[starts + sizes - 1] |= 128
-    return packed, starts
-
-
-def unpack_numbers(packed: np.ndarray) -> np.ndarray:
-    """The numbers that ``pack_numbers`` has packed."""
-    if not len(packed):
-        return np.zeros(0, np.int64)
-    starts = np.flatnonzero(np.append(True, packed[:-1] >= 128))
-    places = np.arange(len(packed)) - np.repeat(starts, np.diff(np.append(starts, len(packed))))
-    return np.add.reduceat((packed & 127).astype(np.int64) << (7 * places), starts)
-
-
 def index_shard(ids: np.ndarray, texts: Texts) -> dict:
     """The index row for some documents."""
     words = split_words(texts, NOT_ALPHANUMERIC, lower=True)

@@ -136,3 +136,32 @@ def windows(hashes: np.ndarray, first: np.ndarray, size: int, short: bool = True
         keep |= (np.repeat(counts, counts) < size) & (left == np.repeat(counts, counts))
     at = np.concatenate([[0], np.cumsum(keep)])
     return mix(sums[keep] + np.minimum(left[keep], size).astype(np.uint64)), at[first]
+
+
+def pack_numbers(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whole numbers in as few bytes as they need: seven bits in each, the last byte marked; and where each number starts."""
+    sizes, longest = np.ones(len(values), np.int64), int(values.max(initial=0)).bit_length()
+    for bits in range(7, longest, 7):
+        sizes += values >> bits > 0
+    starts = np.cumsum(sizes) - sizes
+    packed = np.zeros(int(sizes.sum()), np.uint8)
+    packed[starts] = values & 127
+    for place in range(1, -(-longest // 7)):
+        left = np.flatnonzero(sizes > place)
+        packed[starts[left] + place] = (values[left] >> (7 * place)) & 127
+    packed[starts + sizes - 1] |= 128
+    return packed, starts
+
+
+def unpack_numbers(packed: np.ndarray) -> np.ndarray:
+    """The numbers that ``pack_numbers`` has packed."""
+    if not len(packed):
+        return np.zeros(0, np.int64)
+    ends = np.flatnonzero(packed >= 128)
+    starts = np.append(0, ends[:-1] + 1)
+    sizes = ends - starts
+    values = (packed[starts] & 127).astype(np.int64)
+    for place in range(1, int(sizes.max()) + 1):
+        left = np.flatnonzero(sizes >= place)
+        values[left] |= (packed[starts[left] + place] & 127).astype(np.int64) << (7 * place)
+    return values

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from ledgerstar.llm import nearest_vectors, vector_tiles
 from ledgerstar.llm.hard_negatives import mine_hard_negatives
-from ledgerstar.llm.lexical_search import index_documents, pack_numbers, search, unpack_numbers
+from ledgerstar.llm.lexical_search import index_documents, search
 from ledgerstar.llm.nearest_vectors import nearest
 from ledgerstar.llm.vector_tiles import quantised
+from ledgerstar.llm.word_blocks import pack_numbers, unpack_numbers
 
 TERM = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 
@@ -65,9 +66,9 @@ def test_search_without_documents_or_queries(spark):
 
 
 def test_numbers_survive_packing():
-    numbers = np.array([0, 1, 127, 128, 16_383, 16_384, 2**31, 0])
+    numbers = np.array([0, 1, 127, 128, 16_383, 16_384, 2**40, 0])
     packed, starts = pack_numbers(numbers)
-    assert unpack_numbers(packed).tolist() == numbers.tolist() and starts.tolist() == [0, 1, 2, 3, 5, 7, 10, 15]
+    assert unpack_numbers(packed).tolist() == numbers.tolist() and starts.tolist() == [0, 1, 2, 3, 5, 7, 10, 16]
 
 
 SCHEMA = "vec_id long, embedding array<float>, label int, id string, score string"
