@@ -96,6 +96,16 @@ def word_runs(tokens: np.ndarray, starts: np.ndarray, parts: int) -> Iterator[Ru
         yield Runs(*np.unique(part << np.uint64(NAME_BITS) | hashes >> np.uint64(64 - NAME_BITS), return_index=True, return_inverse=True))
 
 
+def squeezed(numbers: np.ndarray) -> bytes:
+    """Whole numbers, most of them alike or small, in few bytes."""
+    return pa.compress(pack_numbers(numbers)[0].tobytes(), "zstd", asbytes=True)
+
+
+def numbers_in(held: pa.BinaryScalar) -> np.ndarray:
+    """The numbers that ``squeezed`` holds."""
+    return unpack_numbers(np.frombuffer(pa.CompressedInputStream(pa.BufferReader(held.as_buffer()), "zstd").read(), np.uint8))
+
+
 def part_starts(names: np.ndarray) -> np.ndarray:
     """Where the runs of each part begin, and the end."""
     parts = names >> np.uint64(NAME_BITS)
@@ -113,8 +123,8 @@ def sent_runs(blocks: DataFrame, parts: int) -> DataFrame:
                     n = np.bincount(runs.at, learn, len(runs.names)).astype(np.int64)
                     cuts = part_starts(runs.names)
                     local = (runs.names & np.uint64(2**NAME_BITS - 1)).astype(np.int64)
-                    rows = [(row["block"], length, int(runs.names[a] >> np.uint64(NAME_BITS)), pack_numbers(np.diff(local[a:b], prepend=0))[0].tobytes(),
-                             pack_numbers(n[a:b])[0].tobytes()) for a, b in zip(cuts, cuts[1:], strict=False)]
+                    rows = [(row["block"], length, int(runs.names[a] >> np.uint64(NAME_BITS)), squeezed(np.diff(local[a:b], prepend=0)),
+                             squeezed(n[a:b])) for a, b in zip(cuts, cuts[1:], strict=False)]
                     yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows, strict=True)], ["block", "length", "part", "runs", "n"])
 
     return blocks.select("block", "learn", "ends", "size", "texts").mapInArrow(send, "block bigint, length bigint, part bigint, runs binary, n binary")
@@ -122,13 +132,13 @@ def sent_runs(blocks: DataFrame, parts: int) -> DataFrame:
 
 def add_up(table: pa.Table) -> pa.Table:
     """Total counts of all runs in one part, for each block in the order in which it sent them."""
-    sent, n = ([unpack_numbers(np.frombuffer(x.as_buffer(), np.uint8)) for x in table.column(c)] for c in ("runs", "n"))
+    sent, n = ([numbers_in(x) for x in table.column(c)] for c in ("runs", "n"))
     own, inverse = np.unique(np.concatenate([np.cumsum(x) for x in sent]), return_inverse=True)
     totals = np.bincount(inverse, np.concatenate(n), len(own)).astype(np.int64)
     answers = np.split(totals[inverse], np.cumsum([len(x) for x in sent])[:-1])
     once = np.arange(len(sent)) == 0
     return pa.table({"block": table.column("block"), "length": table.column("length"), "part": table.column("part"),
-                     "totals": pa.array([pack_numbers(x)[0].tobytes() for x in answers], pa.binary()),
+                     "totals": pa.array([squeezed(x) for x in answers], pa.binary()),
                      "tokens": once * totals.sum(), "kinds": once * np.count_nonzero(totals)})
 
 
@@ -183,7 +193,8 @@ def score_texts(docs: DataFrame, learn_from: Column, key: str = "doc_id", text:
     """
     blocks = pack_blocks(docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.coalesce(learn_from, F.lit(False)).alias("learn")))
     parts = (blocks.agg(F.sum("size")).first()[0] or 0) // BLOCK_BYTES + 1
-    answers = stored(sent_runs(blocks, parts).groupBy("length", "part").applyInArrow(
+    tasks = max(ORDER * parts, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    answers = stored(sent_runs(blocks, parts).repartition(tasks, "length", "part").groupBy("length", "part").applyInArrow(
         add_up, "block bigint, length bigint, part bigint, totals binary, tokens bigint, kinds bigint"), "word_runs")
     tokens, kinds = answers.where("length = 1").agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("kinds"), F.lit(0))).first()
 
@@ -192,7 +203,7 @@ def score_texts(docs: DataFrame, learn_from: Column, key: str = "doc_id", text:
         words, starts, _ = read_tokens(row)
         runs = list(word_runs(words, starts, parts))
         answers = answers.sort_by([("length", "ascending"), ("part", "ascending")])
-        totals = unpack_numbers(np.frombuffer(b"".join(answers.column("totals").to_pylist()), np.uint8))
+        totals = np.concatenate([numbers_in(x) for x in answers.column("totals")])
         counts = np.split(totals, np.cumsum([len(x.names) for x in runs])[:-1])
         single = counts[0][runs[0].at]
         ends = np.append(starts[1:], len(words))
