@@ -71,7 +71,7 @@ def mine_hard_negatives(vectors: DataFrame, is_anchor: Column, n_positives: int
     """
     spark = vectors.sparkSession
     rows = vectors.where(F.col(key).isNotNull() & F.col(vector).isNotNull() & F.col(label).isNotNull()).select(
-        F.col(key).cast("long").alias("id"), F.col(label).cast("long").alias("label"), F.col(vector).cast("array<double>").alias("vector"),
+        F.col(key).cast("long").alias("id"), F.col(label).cast("long").alias("label"), F.col(vector).alias("vector"),
         F.coalesce(is_anchor, F.lit(False)).alias("asks"))
     n, n_anchors = rows.agg(F.count(F.lit(1)), F.count_if("asks")).first()
     blocks = -(-n_anchors // QUERIES_PER_TILE) or 1

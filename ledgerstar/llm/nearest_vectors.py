@@ -97,7 +97,7 @@ def sent_rows(rows: DataFrame, pivots: np.ndarray, reach: np.ndarray, sure: np.n
                     own = some.filter(pa.array(wanted[:, cells].any(axis=1)))
                     yield pa.RecordBatch.from_arrays([pa.array(np.full(len(own), block, np.int32)), own.column("id"), own.column("vector")], ["block", "id", "vector"])
 
-    return rows.select("id", "vector").mapInArrow(send, "block int, id bigint, vector array<double>")
+    return rows.select("id", "vector").mapInArrow(send, f"block int, id bigint, vector {rows.schema['vector'].dataType.simpleString()}")
 
 
 def placed_queries(rows: DataFrame, pivots: np.ndarray, blocks: np.ndarray) -> DataFrame:
@@ -110,7 +110,8 @@ def placed_queries(rows: DataFrame, pivots: np.ndarray, blocks: np.ndarray) -> D
 
     # Equal queries are answered once.
     asking = rows.where("asks").select("id", "vector").distinct()
-    return asking.withColumn("deal", F.pmod(F.xxhash64("id"), F.lit(1 << 30))).mapInArrow(place, "block int, id bigint, vector array<double>")
+    return asking.withColumn("deal", F.pmod(F.xxhash64("id"), F.lit(1 << 30))).mapInArrow(
+        place, f"block int, id bigint, vector {rows.schema['vector'].dataType.simpleString()}")
 
 
 def best_scores(queries: pa.Table, rows: pa.Table, k: int, wanted=None) -> pa.Table:
@@ -150,7 +151,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int, key: str = "vec_id", v
     """
     spark = vectors.sparkSession
     rows = vectors.where(F.col(key).isNotNull() & F.col(vector).isNotNull()).select(
-        F.col(key).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector"), F.coalesce(is_query, F.lit(False)).alias("asks"))
+        F.col(key).cast("long").alias("id"), F.col(vector).alias("vector"), F.coalesce(is_query, F.lit(False)).alias("asks"))
     picked = rows.select("vector").orderBy(F.xxhash64("id"), "vector").limit(PIVOTS).toArrow().column("vector")
     if not len(picked):
         return spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")

@@ -17,9 +17,11 @@ STEP = 128, 8192
 
 
 def quantised(vector: str, scale: int) -> Column:
-    """Every component times ``scale``, rounded down; null for a vector that is null or has a null or non-finite component."""
+    """Every component times ``scale``, rounded down; null for a vector that is null or has a null or non-finite component.
+
+    The result is as exact as single precision, which loses nothing of components that come in it."""
     whole = F.forall(vector, lambda x: F.coalesce(F.abs(x.cast("double")) < float("inf"), F.lit(False)))
-    return F.when(whole, F.transform(vector, lambda x: F.floor(x.cast("double") * scale).cast("double")))
+    return F.when(whole, F.transform(vector, lambda x: F.floor(x.cast("double") * scale).cast("float")))
 
 
 def as_matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
