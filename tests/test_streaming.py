@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerstar.operators.ledger import dedup_ledger
@@ -9,8 +10,9 @@ from ledgerstar.plans import activity as V
 from ledgerstar.plans import flows as W
 from ledgerstar.schema import ACCOUNTS, DATES, LEDGER, OPERATIONS
 from ledgerstar.sources.tables import star_tables
-from ledgerstar.streaming import LedgerStream
-from tests.compare import diff_rows
+from ledgerstar.streaming import LedgerStream, MissingCashbackStream
+from ledgerstar.streaming.missing_cashback import CASHBACK, MISSING_CASHBACK_SQL, WAITING
+from tests.compare import diff_rows, duck_connection
 
 
 def test_stream_equals_batch(spark, data_root, tmp_path):
@@ -73,3 +75,25 @@ def test_replayed_and_unfinished_batches_count_once(spark, data_root, tmp_path):
                      [tuple(r) for r in V.daily_active(tables).collect()]) == []
     assert diff_rows([tuple(r) for r in stream.flow_totals().collect()],
                      [tuple(r) for r in W.totals_by_flow_type(tables).collect()]) == []
+
+
+@pytest.mark.parametrize("cuts", [["2025-03-01"], ["2024-03-10", "2024-03-12", "2025-11-20"]])
+def test_missing_cashback_in_any_batches(spark, data_root, tmp_path, cuts):
+    tables_dir = f"{data_root}/sf0.001"
+    tables = star_tables(spark, tables_dir)
+    want = duck_connection(tables_dir).execute(MISSING_CASHBACK_SQL).fetchall()
+    landing, bounds = tmp_path / "landing", ["1900-01-01", *cuts, "2200-01-01"]
+    for i, (low, high) in enumerate(zip(bounds, bounds[1:], strict=False)):
+        part = tables.ledger.filter((F.col("loaded_at") >= F.lit(low).cast("timestamp")) & (F.col("loaded_at") < F.lit(high).cast("timestamp")))
+        part.write.parquet(str(landing / f"part_{i}"))
+        # Each delivery starts the stream anew from its checkpoint.
+        stream = MissingCashbackStream(spark, f"{landing}/*", str(tmp_path / "state"), tables.accounts, tables.operations, tables.dates)
+        stream.run_available()
+    tables.ledger.filter(F.col("loaded_at") < "2024-06-01").write.parquet(str(landing / "again"))
+    stream.run_available()
+    assert want and diff_rows([tuple(r) for r in stream.missing().collect()], want) == []
+    # Nothing waits longer than it can still be matched.
+    now = tables.ledger.agg(F.max("loaded_at")).first()[0]
+    last = stream.committed().agg(F.max("batch_id")).first()[0]
+    assert stream._left_before("waiting", WAITING, last + 1).where(F.col("due_at") < now).isEmpty()
+    assert stream._left_before("cashback", CASHBACK, last + 1).where(F.col("loaded_at") < now - dt.timedelta(days=120)).isEmpty()
