@@ -118,6 +118,15 @@ def run_hashes(letters: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return mix(sums + lengths.astype(np.uint64))
 
 
+def running_hashes(rows: np.ndarray, longest: int) -> Iterator[tuple[int, np.ndarray]]:
+    """For each length up to ``longest`` the hashes, as ``run_hashes`` gives them, of all stretches of the rows' bytes."""
+    values, sums, power = _BYTE_VALUES[rows], np.zeros(rows.shape, np.uint64), np.array([1], np.uint64)
+    for length in range(1, min(longest, rows.shape[1]) + 1):
+        power = power * _BASE
+        sums = sums[:, :rows.shape[1] - length + 1] + values[:, length - 1:] * power
+        yield length, mix(sums + np.uint64(length))
+
+
 def windows(hashes: np.ndarray, first: np.ndarray, size: int, short: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all runs of ``size`` consecutive words, and the first of each text as in ``Words.first``.
 
