@@ -1,8 +1,8 @@
 """Score text quality from trusted good texts and unlabelled ones (positive-unlabelled learning).
 
-Nobody labels all kinds of bad text. So the classifier learns from good texts and from a plain sample of the corpus, of
-which an estimated share is good. The risk on bad texts is that on the sample less the good texts' part of it, and is
-kept from falling below zero, which would be overfitting.
+Nobody labels all kinds of bad text. So the classifier learns from good texts and from the corpus as it is, of which an
+estimated share is good. The risk on bad texts is that on the corpus less the good texts' part of it, and is kept from
+falling below zero, which would be overfitting.
 """
 
 from __future__ import annotations
@@ -34,18 +34,60 @@ def surface_features(texts: Texts) -> np.ndarray:
     return np.column_stack([shares, np.log1p(words) / 10, characters / some / 10, repeated / some, lines / some, words == 0])
 
 
-def fit_non_negative(good: np.ndarray, mixed: np.ndarray, share: float, passes: int = 1500, rate: float = 0.05, decay: float = 1e-4) -> np.ndarray:
-    """Weights of a logistic model (the last is the constant) that minimise the non-negative risk."""
-    good, mixed = (np.hstack([x, np.ones((len(x), 1))]) for x in (good, mixed))
-    weights, speed, power = np.zeros(good.shape[1]), 0.0, 0.0
-    for step in range(1, passes + 1):
-        on_good, on_mixed = good @ weights, mixed @ weights
-        bad_risk = np.logaddexp(0, on_mixed).mean() - share * np.logaddexp(0, on_good).mean()
-        slope_bad = (mixed.T @ (1 / (1 + np.exp(-on_mixed)))) / len(mixed) - share * (good.T @ (1 / (1 + np.exp(-on_good)))) / len(good)
-        slope_good = -share * (good.T @ (1 / (1 + np.exp(on_good)))) / len(good)
-        slope = (slope_good + slope_bad if bad_risk >= 0 else -slope_bad) + decay * weights
-        speed, power = 0.9 * speed + 0.1 * slope, 0.999 * power + 0.001 * slope**2
-        weights = weights - rate * (speed / (1 - 0.9**step)) / (np.sqrt(power / (1 - 0.999**step)) + 1e-8)
+def risk_sums(mixed: DataFrame, weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    """Mean loss of taking every text for bad, its slope and its curvature, over all rows of ``mixed``."""
+    size = len(weights)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(size * size + size + 2)
+        for batch in batches:
+            rows = with_constant(batch.column(0).to_pylist())
+            on_rows = rows @ weights
+            chance = 1 / (1 + np.exp(-on_rows))
+            curve = ((chance * (1 - chance))[:, None] * rows).T @ rows
+            total += np.concatenate([[len(rows), np.logaddexp(0, on_rows).sum()], chance @ rows, curve.ravel()])
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total), dtype=np.int32)), pa.array(total)], ["place", "value"])
+
+    sums = mixed.select("features").mapInArrow(add, "place int, value double").groupBy("place").agg(F.sum("value")).collect()
+    total = np.array([value for _, value in sorted(sums)])
+    total = total[1:] / max(total[0], 1)
+    return float(total[0]), total[1:size + 1], total[size + 1:].reshape(size, size)
+
+
+def with_constant(features: list[bytes]) -> np.ndarray:
+    """Stored features as rows of a matrix, with a last column of ones."""
+    rows = np.frombuffer(b"".join(features), np.float32).reshape(len(features), -1)
+    return np.hstack([rows.astype(float), np.ones((len(rows), 1))])
+
+
+def fit_non_negative(good: np.ndarray, mixed: DataFrame, share: float, steps: int = 25, decay: float = 1e-4) -> np.ndarray:
+    """Weights of a logistic model (the last is the constant) that minimise the non-negative risk.
+
+    ``good`` are trusted rows with their constant, ``mixed`` is a table of all rows. As long as the part of bad texts is
+    above zero the risk curves upwards everywhere, so a few Newton steps lead to its least value, each with one pass over
+    the table. A step that would raise the risk is halved; below zero the part of bad texts no longer lowers it.
+    """
+    weights, middle = np.zeros(good.shape[1]), good.mean(axis=0)
+
+    def measured(weights: np.ndarray):
+        loss, slope, curve = risk_sums(mixed, weights)
+        on_good = good @ weights
+        bad_part = loss - share * np.logaddexp(0, on_good).mean()
+        risk = share * np.logaddexp(0, -on_good).mean() + max(bad_part, 0) + decay / 2 * weights @ weights
+        return risk, slope - share * middle + decay * weights, curve + decay * np.eye(len(weights))
+
+    risk, slope, curve = measured(weights)
+    change = -np.linalg.solve(curve, slope)
+    for _ in range(steps):
+        found = measured(weights + change)
+        if found[0] > risk:
+            change = change / 2
+            continue
+        gain, weights = risk - found[0], weights + change
+        risk, slope, curve = found
+        if gain < 1e-6:
+            break
+        change = -np.linalg.solve(curve, slope)
     return weights
 
 
@@ -54,8 +96,8 @@ def score_quality(docs: DataFrame, labels: DataFrame, learn_from: Column, key: s
     """Each document's probability of being good, from its text alone.
 
     Trusted texts are those with ``label`` 1 where ``learn_from``, a condition on the key, is true. The estimated share
-    of good texts is that among the labels there. The fit reads about ``sample`` trusted texts and as many others,
-    chosen by a hash of the key. Null and empty texts are scored as texts without words. Without any trusted text, all
+    of good texts is that among the labels there. The fit reads about ``sample`` trusted texts, chosen by a hash of the key,
+    and all texts as the unlabelled ones. Null and empty texts are scored as texts without words. Without any trusted text, all
     score a half. Repeated rows stay; an empty table gives an empty result.
     """
     kind = docs.schema[key].dataType.simpleString()
@@ -69,26 +111,22 @@ def score_quality(docs: DataFrame, labels: DataFrame, learn_from: Column, key: s
 
     measured = stored(docs.select(key, text).mapInArrow(measure, f"key {kind}, features binary"), "text_features")
 
-    def sampled(rows: DataFrame) -> np.ndarray:
-        every = max(rows.count() // sample, 1)
-        found = rows.where(F.pmod(F.xxhash64("key"), F.lit(every)) == 0).select("features").toArrow().column(0).to_pylist()
-        return np.frombuffer(b"".join(found), np.float32).reshape(len(found), -1).astype(float)
-
     trusted = labels.where(learn_from & F.col(label).isNotNull()).select(F.col(key).alias("key"), F.col(label).alias("label"))
     share = trusted.agg(F.avg((F.col("label") == 1).cast("int"))).first()[0]
     weights = None
     if share:
-        good = sampled(measured.join(trusted.where("label = 1"), "key", "left_semi"))
-        if len(good):
-            weights = fit_non_negative(good, sampled(measured), min(share, 0.99))
+        rows = measured.join(trusted.where("label = 1"), "key", "left_semi")
+        every = max(rows.count() // sample, 1)
+        good = rows.where(F.pmod(F.xxhash64("key"), F.lit(every)) == 0).select("features").toArrow().column(0).to_pylist()
+        if good:
+            weights = fit_non_negative(with_constant(good), measured, min(share, 0.999))
     shared = docs.sparkSession.sparkContext.broadcast(weights)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             scores = np.full(batch.num_rows, 0.5)
             if shared.value is not None and batch.num_rows:
-                rows = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.float32).reshape(batch.num_rows, -1)
-                scores = 1 / (1 + np.exp(-(rows @ shared.value[:-1] + shared.value[-1])))
+                scores = 1 / (1 + np.exp(-(with_constant(batch.column(1).to_pylist()) @ shared.value)))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores)], ["key", "score"])
 
     return measured.mapInArrow(score, f"key {kind}, score double").withColumnRenamed("key", key)
