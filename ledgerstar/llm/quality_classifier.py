@@ -60,14 +60,15 @@ def with_constant(features: list[bytes]) -> np.ndarray:
     return np.hstack([rows.astype(float), np.ones((len(rows), 1))])
 
 
-def fit_non_negative(good: np.ndarray, mixed: DataFrame, share: float, steps: int = 25, decay: float = 1e-4) -> np.ndarray:
+def fit_non_negative(good: np.ndarray, mixed: DataFrame, share: float, steps: int = 25, prior: float = 0.1) -> np.ndarray:
     """Weights of a logistic model (the last is the constant) that minimise the non-negative risk.
 
     ``good`` are trusted rows with their constant, ``mixed`` is a table of all rows. As long as the part of bad texts is
     above zero the risk curves upwards everywhere, so a few Newton steps lead to its least value, each with one pass over
-    the table. A step that would raise the risk is halved; below zero the part of bad texts no longer lowers it.
+    the table. A step that would raise the risk is halved; below zero the part of bad texts no longer lowers it. ``prior``
+    holds the weights back as much as so many rows would, so rare kinds of bad texts count once the corpus has enough.
     """
-    weights, middle = np.zeros(good.shape[1]), good.mean(axis=0)
+    weights, middle, decay = np.zeros(good.shape[1]), good.mean(axis=0), prior / max(mixed.count(), 1)
 
     def measured(weights: np.ndarray):
         loss, slope, curve = risk_sums(mixed, weights)
