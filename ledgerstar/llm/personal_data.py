@@ -49,22 +49,60 @@ KINDS = (
 )
 VOTES = ("strict", "known", "cued", "laid_out")
 SPAN = "array<struct<start:int,kind:int,end:int,text:string,before:string>>"
+CHUNK = 256
+
+
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value worked out once, however often ``use`` names it."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def chunks(items: Column) -> Column:
+    """An array in pieces of ``CHUNK`` items; the last may be empty."""
+    return bound(items, lambda whole: F.transform(F.sequence(F.lit(0), F.floor(F.size(whole) / CHUNK).cast("int")),
+                                                  lambda i: F.slice(whole, i * CHUNK + 1, CHUNK)))
+
+
+def running(items: Column, start: int, step: Callable[[Column, Column], Column]) -> Column:
+    """A running number before each item of an array; ``step`` gives the number after it.
+
+    Appending to an array copies it, so the result is built in chunks, and holds nothing but numbers.
+    """
+    def walk(state: Column, chunk: Column) -> Column:
+        def add(inner: Column, item: Column) -> Column:
+            return F.struct(step(inner["at"], item).alias("at"), F.array_append(inner["done"], inner["at"]).alias("done"))
+
+        begin = F.struct(state["at"].alias("at"), F.array().cast("array<int>").alias("done"))
+        return F.aggregate(chunk, begin, add, lambda end: F.struct(end["at"].alias("at"), F.array_append(state["parts"], end["done"]).alias("parts")))
+
+    begin = F.struct(F.lit(start).alias("at"), F.array().cast("array<array<int>>").alias("parts"))
+    return F.aggregate(chunks(items), begin, walk, lambda end: F.flatten(end["parts"]))
 
 
 def matches(text: Column, pattern: str, kind: int) -> Column:
     """Leftmost matches that don't overlap, with their places in characters and up to 32 characters before each."""
     gaps = F.split(text, pattern, -1)
     pairs = F.arrays_zip(F.slice(gaps, 1, F.size(gaps) - 1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("spans"))
 
-    def add(state: Column, pair: Column) -> Column:
-        begin = state["at"] + F.length(pair["gap"])
-        end = begin + F.length(pair["match"])
-        return F.struct(end.alias("at"), F.array_append(state["spans"], F.struct(
-            begin.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), pair["match"].alias("text"),
-            F.right(pair["gap"], F.lit(32)).alias("before"))).cast(SPAN).alias("spans"))
+    def span(pair: Column, at: Column) -> Column:
+        begin = at + F.length(pair["gap"])
+        return F.struct(begin.alias("start"), F.lit(kind).alias("kind"), (begin + F.length(pair["match"])).alias("end"),
+                        pair["match"].alias("text"), F.right(pair["gap"], F.lit(32)).alias("before"))
+
+    return bound(pairs, lambda found: F.zip_with(
+        found, running(found, 0, lambda at, pair: at + F.length(pair["gap"]) + F.length(pair["match"])), span))
+
+
+def apart(strict: Column, loose: Column) -> Column:
+    """The loose spans that no strict one overlaps: none before them ends later, and none after them starts earlier."""
+    def free(spans: Column) -> Column:
+        ends = running(spans, 0, lambda end, span: F.when(span["strict"], F.greatest(end, span["end"])).otherwise(end))
+        starts = running(F.reverse(spans), 2**31 - 1, lambda start, span: F.when(span["strict"], span["start"]).otherwise(start))
+        both = F.arrays_zip(spans.alias("span"), ends.alias("last"), F.reverse(starts).alias("next"))
+        return F.transform(F.filter(both, lambda x: ~x["span"]["strict"] & (x["span"]["start"] >= x["last"]) & (x["span"]["end"] <= x["next"])),
+                           lambda x: x["span"])
 
-    return F.aggregate(pairs, start, add, lambda state: state["spans"])
+    return bound(F.array_sort(F.concat(strict, loose)), free)
 
 
 def passes_luhn(digits: Column) -> Column:
@@ -146,17 +184,18 @@ def find_personal_data(docs: DataFrame, keep: list[str], text: str = "text") ->
 
     Spans are (start, kind, end) in order: characters from 0, the end exclusive, and the kind's place in ``KINDS``. All
     strict spans are kept; a loose one is if the classifier finds it likely and no strict span overlaps it. Null and empty
-    texts have no spans. Repeated rows stay. An empty table gives an empty result.
+    texts have no spans. Repeated rows stay. An empty table gives an empty result. Kept columns that are called ``base`` or
+    ``spans`` give way to the results; to keep them, pack them into a struct.
     """
-    raw = docs.select(*keep, F.coalesce(F.col(text), F.lit("")).alias("_text"))
+    raw = docs.select(F.struct(*keep).alias("row"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     none = F.array().cast(SPAN)
     for i, kind in enumerate(KINDS):
-        hinted = F.col("_text").rlike(kind.hint)
-        raw = (raw.withColumn(f"_strict{i}", F.when(hinted, matches(F.col("_text"), kind.strict, i)).otherwise(none))
-               .withColumn(f"_loose{i}", F.when(hinted, matches(F.col("_text"), kind.loose, i)).otherwise(none)))
-    strict = [F.transform(F.filter(f"_strict{i}", one(checked, k.name)), one(voted, k, True)) for i, k in enumerate(KINDS)]
-    loose = [F.transform(f"_loose{i}", one(voted, k, False)) for i, k in enumerate(KINDS)]
-    found = stored(raw.select(*keep, F.array_sort(F.concat(*strict)).alias("strict"), F.concat(*loose).alias("loose")), "personal_data_spans")
+        hinted = F.col("text").rlike(kind.hint)
+        raw = (raw.withColumn(f"strict{i}", F.when(hinted, matches(F.col("text"), kind.strict, i)).otherwise(none))
+               .withColumn(f"loose{i}", F.when(hinted, matches(F.col("text"), kind.loose, i)).otherwise(none)))
+    strict = [F.transform(F.filter(f"strict{i}", one(checked, k.name)), one(voted, k, True)) for i, k in enumerate(KINDS)]
+    loose = [F.transform(f"loose{i}", one(voted, k, False)) for i, k in enumerate(KINDS)]
+    found = stored(raw.select("row", F.array_sort(F.concat(*strict)).alias("strict"), F.concat(*loose).alias("loose")), "personal_data_spans")
     *weights, constant = span_classifier(found.select(F.explode(F.concat("strict", "loose")).alias("span")).select("span.*"))
 
     def likely(span: Column) -> Column:
@@ -165,14 +204,13 @@ def find_personal_data(docs: DataFrame, keep: list[str], text: str = "text") ->
             score += F.when(span[name], weight).otherwise(0.0)
         return score + F.element_at(F.array(*map(F.lit, weights[len(VOTES):])), span["kind"] + 1) > 0
 
-    def free(span: Column) -> Column:
-        return ~F.exists("strict", lambda s: (s["start"] < span["end"]) & (span["start"] < s["end"]))
-
     def bare(spans: Column) -> Column:
         return F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end")))
 
-    added = F.filter("loose", lambda s: likely(s) & free(s))
-    return found.select(*keep, bare(F.col("strict")).alias("base"), F.array_sort(bare(F.concat("strict", added))).alias("spans"))
+    base = bare(F.col("strict"))
+    added = F.when(F.size("loose") > 0, bare(apart(F.col("strict"), F.filter("loose", likely))))
+    kept = [F.col("row")[name].alias(name) for name in keep if name not in ("base", "spans")]
+    return found.select(*kept, base.alias("base"), F.coalesce(F.array_sort(F.concat(base, added)), base).alias("spans"))
 
 
 def listed(spans: Column) -> Column:
@@ -184,12 +222,21 @@ def listed(spans: Column) -> Column:
 def masked(text: Column, spans: Column) -> Column:
     """The text with every span replaced by its kind in brackets; of overlapping spans the first gives the name."""
     names = F.array(*(F.lit(f"[{kind.name}]") for kind in KINDS))
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("done"))
 
-    def add(state: Column, span: Column) -> Column:
-        gap = F.substring(text, state["at"] + 1, span["start"] - state["at"])
-        return F.when(span["start"] >= state["at"], F.struct(span["end"].alias("at"), F.concat(state["done"], gap, F.element_at(names, span["kind"] + 1)).alias("done"))
-                      ).otherwise(F.struct(F.greatest(state["at"], span["end"]).alias("at"), state["done"].alias("done")))
+    def mask(chunk: Column) -> Column:
+        """Cut the stretch that a chunk of spans covers out of the text, then read only that."""
+        begin = F.try_element_at(chunk, F.lit(1))["at"]
+        stretch = F.substring(text, begin + 1, F.greatest(F.array_max(F.transform(chunk, lambda x: x["span"]["end"])) - begin, F.lit(0)))
+
+        def piece(x: Column, source: Column) -> Column:
+            gap = F.substring(source, x["at"] - begin + 1, x["span"]["start"] - x["at"])
+            return F.when(x["span"]["start"] >= x["at"], F.concat(gap, F.element_at(names, x["span"]["kind"] + 1))).otherwise("")
+
+        return bound(stretch, lambda source: F.array_join(F.transform(chunk, lambda x: piece(x, source)), ""))
+
+    def whole(found: Column) -> Column:
+        at = running(found, 0, lambda end, span: F.greatest(end, span["end"]))
+        pieces = F.transform(chunks(F.arrays_zip(found.alias("span"), at.alias("at"))), mask)
+        return F.concat(F.array_join(pieces, ""), F.substring(text, F.array_max(F.transform(found, lambda span: span["end"])) + 1, F.length(text)))
 
-    return F.when(F.size(spans) == 0, text).otherwise(F.aggregate(
-        spans, start, add, lambda state: F.concat(state["done"], F.substring(text, state["at"] + 1, F.length(text)))))
+    return F.when(F.size(spans) == 0, text).otherwise(bound(spans, whole))
