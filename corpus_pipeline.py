@@ -49,9 +49,10 @@ def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replace mail and IP addresses, card and phone numbers by their kinds in brackets."""
-    text = masked(F.col("text"), F.col("spans"))
-    found = find_personal_data(docs, docs.columns)
-    return found.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    found = find_personal_data(docs.select(F.struct("*").alias("row"), "text"), ["row"])
+    clean = found.select("row", masked(F.col("row.text"), F.col("spans")).alias("text"))
+    changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return clean.select(*(changed.get(name, F.col("row")[name]).alias(name) for name in docs.columns))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
