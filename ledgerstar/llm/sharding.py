@@ -7,6 +7,7 @@ enough. The counting reads a narrow table of keys and sizes, never the texts.
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -55,27 +56,36 @@ def shard_of(key: Column, boundaries: list[int]) -> Column:
     return reduce(lambda a, b: a + b, ((key >= F.lit(b)).cast("int") for b in boundaries), F.lit(0))
 
 
+def place_among(key: Column, group: Column, boundaries: list[list[int]]) -> Column:
+    """Number of boundaries at or below the key in its group's list."""
+    own = F.element_at(F.array(*(F.array(*map(F.lit, b)).cast("array<bigint>") for b in boundaries)), group + 1)
+    return F.size(F.filter(own, lambda b: b <= key))
+
+
 def shard_documents(docs: DataFrame, shards: int = 40, key: str = "doc_id", text: str = "text", row_bytes: int = 16) -> DataFrame:
     """Every document with its shard (0 to ``shards - 1``) and its slot, gapless from 0 within the shard.
 
     A document weighs the UTF-8 bytes of its text plus ``row_bytes``; a null text has no bytes. Shards weigh the same,
-    to within one document. Documents of one text lie in one shard or in neighbouring ones, so a text that makes up a
-    third of the corpus is cut too. Each document's row may be repeated; only rows that agree in id and text stay
-    together. An empty table gives an empty result. The result is stored in shard order, with its texts.
+    to within one document. Slots follow the texts' keys, so copies of one text stand side by side, in one shard or in
+    neighbouring ones: a text that makes up a third of the corpus is cut too. Each document's row may be repeated. An
+    empty table gives an empty result. The result is stored in shard order, with its texts.
     """
-    raw = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
-    keyed = (docs.select(F.col(key), F.col(text).alias("text"))
-             .withColumn("size", F.octet_length(raw).cast("long") + row_bytes).withColumn("text_crc32", F.crc32(raw))
+    raw = F.coalesce(F.col(text).cast("binary"), F.lit(b""))
+    keyed = (docs.select(F.col(key), F.col(text).alias("text"), F.octet_length(raw).cast("long").alias("size"), F.crc32(raw).alias("text_crc32"))
+             .withColumn("size", F.col("size") + row_bytes)
              .withColumn("key", F.shiftleft("text_crc32", 31) + F.pmod(F.xxhash64(key), F.lit(1 << 31))))
-    boundaries = splitters(stored(keyed.select("key", "size"), "shard_keys"), shards)
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pieces = -(-4 * partitions // shards)
-    dealt = stored(keyed.withColumn("shard", shard_of(F.col("key"), boundaries))
-                   .repartition(partitions, "shard", F.pmod("key", F.lit(pieces)))
-                   .sortWithinPartitions("shard", "key").withColumn("place", F.monotonically_increasing_id())
-                   .withColumn("part", F.shiftright("place", 33)), "shards")
-    # One row for each part of a shard: at most four for each partition, and one for each shard.
-    parts = dealt.groupBy("shard", "part").agg(F.min("place").alias("start"), F.count("*").alias("rows")).withColumn(
-        "before", F.expr("sum(rows) over (partition by shard order by part) - rows"))
-    return dealt.join(F.broadcast(parts), ["shard", "part"]).select(
+    # Shards are cut into ranges of equal weight, one or more for each partition. More ranges are refined in smaller steps.
+    pieces = -(-partitions // shards)
+    ranges = shards * pieces
+    boundaries = splitters(stored(keyed.select("key", "size"), "shard_keys"), ranges, min(0.002 * pieces, 0.1), max(2, 16 - math.ceil(math.log2(ranges))))
+    shard = shard_of(F.col("key"), boundaries[pieces - 1::pieces])
+    inner = [boundaries[i * pieces:(i + 1) * pieces - 1] for i in range(shards)]
+    dealt = stored(keyed.withColumn("shard", shard).withColumn("range", F.col("shard") * pieces + place_among(F.col("key"), F.col("shard"), inner))
+                   .repartitionById(ranges, F.col("range"))
+                   .sortWithinPartitions("key").withColumn("place", F.monotonically_increasing_id()), "shards")
+    # One row for each range.
+    parts = dealt.groupBy("shard", "range").agg(F.min("place").alias("start"), F.count("*").alias("rows")).withColumn(
+        "before", F.expr("sum(rows) over (partition by shard order by range) - rows"))
+    return dealt.join(F.broadcast(parts), ["shard", "range"]).select(
         key, "text", "size", "text_crc32", "shard", (F.col("place") - F.col("start") + F.col("before")).alias("slot"))
