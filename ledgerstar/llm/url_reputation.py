@@ -45,9 +45,12 @@ def longest_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
 
 
 def host_reputation(outcomes: DataFrame, host: str, blocked: str, deviations: float = 2.0) -> DataFrame:
-    """Per host, from pages with a known outcome: pages, blocked ones, blocked rate and the lowest credible rate."""
-    hosts = (outcomes.where(F.col(blocked).isNotNull()).groupBy(host)
-             .agg(F.count("*").alias("host_pages"), F.sum(F.col(blocked).cast("long")).alias("host_blocked"))
+    """Per host, from pages with a known outcome: pages, blocked ones, blocked rate and the lowest credible rate.
+
+    A host without such pages has the rate of its domain, or else of its suffix.
+    """
+    hosts = (outcomes.groupBy(host)
+             .agg(F.count(blocked).alias("host_pages"), F.coalesce(F.sum(F.col(blocked).cast("long")), F.lit(0)).alias("host_blocked"))
              .withColumn("domain", F.regexp_extract(host, rf"([^.]+\.{SUFFIX})$", 1))
              .withColumn("suffix", F.regexp_extract(host, rf"(?:^|\.)({SUFFIX})$", 1)))
     domains = hosts.groupBy("suffix", "domain").agg(F.sum("host_pages").alias("domain_pages"), F.sum("host_blocked").alias("domain_blocked"))
