@@ -6,9 +6,10 @@ may lie up to 120 days before ``loaded_at``). A file-source stream with a
 checkpoint hands each micro-batch to ``foreachBatch``, which
 
 1. merges repeats inside the batch (earliest ``loaded_at``);
-2. drops rows already ingested by earlier batches: an anti-join on the seven
-   key columns (null-safe) against the stored table, restricted to the months
-   the batch touches so only those partitions are read;
+2. drops rows already ingested by earlier batches: each transaction is compared
+   with the hashes of its stored rows, restricted to the months the batch
+   touches so only those partitions are read. Rows are dealt by transaction
+   once, for both steps, and stored rows move as hashes only;
 3. appends the new rows to the ingested table, partitioned by value month
    (``yyyyMM``, or ``invalid``), batch id and attempt;
 4. appends compact per-batch state derived from the new rows only: distinct
@@ -29,7 +30,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -60,6 +61,11 @@ def value_month(date_id: str = "date_id") -> F.Column:
     return F.when(valid_date_id(date_id), F.substring(date_id, 1, 6)).otherwise(F.lit(INVALID_MONTH))
 
 
+def row_hash() -> F.Column:
+    """Hash of all key columns. Nulls leave a hash as it is, so it also takes in which columns are null."""
+    return F.xxhash64(*S.LEDGER_KEY, *[F.isnull(c) for c in S.LEDGER_KEY])
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.parquet(path).limit(0).collect()
@@ -138,20 +144,23 @@ class LedgerStream:
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         attempt = uuid.uuid4().hex
-        incoming = (batch.groupBy(*S.LEDGER_KEY).agg(F.min("loaded_at").alias("loaded_at"))
-                    .withColumn("month", value_month()))
+        # A stream's own session plans without adaptive execution: every shuffle partition would write a file per month.
+        batch.sparkSession.conf.set("spark.sql.adaptive.enabled", "true")
         # Months are few and known here, so the scan skips the folders of all others.
         months = [row["month"] for row in batch.select(value_month().alias("month")).distinct().collect()]
-        stored = self.read_table().filter((F.col("batch_id") != batch_id) & F.col("month").isin(months)).select(
-            *S.LEDGER_KEY, F.col("loaded_at").alias("stored_loaded_at"))
-        cond = [incoming[c].eqNullSafe(stored[c]) for c in S.LEDGER_KEY]
-        joined = incoming.join(stored, cond, "left").select(incoming["*"], stored["stored_loaded_at"]).persist()
-        new_rows = joined.filter(F.col("stored_loaded_at").isNull()).drop("stored_loaded_at")
+        stored = (self.read_table().filter((F.col("batch_id") != batch_id) & F.col("month").isin(months))
+                  .groupBy("tx_id").agg(F.collect_list(F.struct(row_hash().alias("hash"), "loaded_at")).alias("stored")))
+        same = F.filter("stored", lambda row: row["hash"] == row_hash())
+        incoming = (batch.repartition("tx_id").groupBy(*S.LEDGER_KEY).agg(F.min("loaded_at").alias("loaded_at"))
+                    .join(stored, "tx_id", "left").withColumn("stored_loaded_at", F.get(same, F.lit(0))["loaded_at"]))
+        is_earlier = F.col("loaded_at") < F.col("stored_loaded_at")
+        seen = Observation()
+        new_rows = (incoming.observe(seen, F.count_if(is_earlier).alias("earlier")).filter(F.col("stored_loaded_at").isNull())
+                    .select(*S.LEDGER_COLUMNS, value_month().alias("month")))
         self._append(new_rows, self.table_path, batch_id, attempt, ("month",))
-        # A copy delivered after a later-loaded one: remember its earlier loaded_at.
-        earlier = joined.filter(F.col("loaded_at") < F.col("stored_loaded_at")).select(*S.LEDGER_COLUMNS)
-        self._append(earlier, self.state_path("earlier_copies"), batch_id, attempt)
-        joined.unpersist()
+        # A copy delivered after a later-loaded one, which is rare: remember its earlier loaded_at.
+        if seen.get["earlier"]:
+            self._append(incoming.filter(is_earlier).select(*S.LEDGER_COLUMNS), self.state_path("earlier_copies"), batch_id, attempt)
         fresh = (self.spark.read.schema(INGESTED_FILES).parquet(self.table_path)
                  .filter((F.col("batch_id") == batch_id) & (F.col("attempt") == attempt)))
         self._write_state(fresh, batch_id, attempt)
@@ -159,8 +168,10 @@ class LedgerStream:
         self.spark.createDataFrame(record, COMMITS).coalesce(1).write.mode("append").parquet(self.commit_path)
 
     def _write_state(self, rows: DataFrame, batch_id: int, attempt: str) -> None:
-        parties = (rows.join(account_lookup(self.accounts, "sender", with_details=False), "sender_id", "left")
-                   .join(account_lookup(self.accounts, "receiver", with_details=False), "receiver_id", "left"))
+        # Every result needs the kinds of both parties, so they are looked up once.
+        parties = (rows.select("tx_id", "date_id", "op_id", "amount", "sender_id", "receiver_id")
+                   .join(account_lookup(self.accounts, "receiver", with_details=False), "receiver_id", "left").drop("receiver_id")
+                   .join(account_lookup(self.accounts, "sender", with_details=False), "sender_id", "left").persist())
         # Distinct (date, consumer) activity facts, with a buyer flag.
         buy = F.coalesce(F.col("op_id").isin(*S.PAYMENT_OPS), F.lit(False)) & is_business("receiver_kind")
         active = (parties.filter(valid_date_id("date_id") & is_consumer("sender_kind"))
@@ -180,6 +191,7 @@ class LedgerStream:
         self._append(sums, self.state_path("flow_sums"), batch_id, attempt)
         txs = flows.select("yr", "mo", "flow_type", "tx_id").distinct()
         self._append(txs, self.state_path("flow_tx"), batch_id, attempt)
+        parties.unpersist()
 
     # Results after any number of batches.
     def ingested(self) -> DataFrame:

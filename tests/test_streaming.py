@@ -77,6 +77,27 @@ def test_replayed_and_unfinished_batches_count_once(spark, data_root, tmp_path):
                      [tuple(r) for r in W.totals_by_flow_type(tables).collect()]) == []
 
 
+def test_small_batches_leave_one_file_per_month(spark, data_root, tmp_path):
+    tables = star_tables(spark, f"{data_root}/sf0.001")
+    landing = tmp_path / "landing"
+    tables.ledger.repartition(2).write.parquet(str(landing))
+    stream = LedgerStream(spark, str(landing), str(tmp_path / "state"), tables.accounts, tables.operations, tables.dates)
+    stream.run_available()
+    months = list((tmp_path / "state" / "ledger").glob("month=*"))
+    assert len(months) > 12 and all(len(list(month.rglob("*.parquet"))) == 1 for month in months)
+
+
+def test_rows_that_differ_in_the_place_of_a_null_are_both_kept(spark, tmp_path):
+    stream = LedgerStream(spark, "", str(tmp_path / "state"), spark.createDataFrame([], ACCOUNTS),
+                          spark.createDataFrame([], OPERATIONS), spark.createDataFrame([], DATES))
+    at = dt.datetime(2024, 5, 3)
+    rows = [(1, "20240501", None, 1, "a", None, None, at), (1, "20240501", None, 1, None, "a", None, at)]
+    for batch_id, row in enumerate([*rows, *rows]):
+        stream.process_batch(spark.createDataFrame([row], LEDGER), batch_id)
+    assert sorted(map(str, stream.ingested().select("sender_id", "receiver_id").collect())) == sorted(
+        ["Row(sender_id='a', receiver_id=None)", "Row(sender_id=None, receiver_id='a')"])
+
+
 @pytest.mark.parametrize("cuts", [["2025-03-01"], ["2024-03-10", "2024-03-12", "2025-11-20"]])
 def test_missing_cashback_in_any_batches(spark, data_root, tmp_path, cuts):
     tables_dir = f"{data_root}/sf0.001"
