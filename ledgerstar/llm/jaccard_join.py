@@ -5,9 +5,8 @@ Two documents with a Jaccard similarity of t share so many n-grams that at least
 to find candidates. The long lists, those of common n-grams, are never read: a binary search in the candidate's own
 sorted n-grams tells whether it is in them.
 
-Large groups of copies would fill the lists with pairs that say the same. Documents with equal n-grams are one entry.
-Near copies are first linked to one document per list, then to a few; the last merge only pairs documents that no link
-connects yet.
+Large groups of copies would fill the lists with pairs that say the same, so documents with equal n-grams are one entry.
+All links between different sets are found: a group of near copies has as many as its pairs, and the work grows with them.
 """
 
 from __future__ import annotations
@@ -31,8 +30,6 @@ COUNT_BITS = 20
 COUNT_PARTS = 64
 #: Bits in the short summary of a set. The long one has two to four bits for each n-gram, and no fewer than the short one.
 BITMAP = 2048
-#: Sets of each list that a set is compared with before it is compared with all.
-FEW = 16
 Batches = Iterator[pa.RecordBatch]
 
 
@@ -169,29 +166,23 @@ def similar_sizes(a: str, b: str, percent: int):
     return F.expr(f"100 * least({a}, {b}) >= {percent} * greatest({a}, {b})")
 
 
-def merged_candidates(lists: DataFrame, roots: DataFrame, percent: int, most: int | None) -> DataFrame:
-    """Pairs (a, b) of sets of similar size that share a short list, but no component so far; ``most`` for each set and list.
+def merged_candidates(lists: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of sets of similar size that share enough of the lists with three sets or more.
 
-    A set looks for those in larger components. A heap merges its short lists, so every candidate comes up once, with the
-    number of lists that name it. Without ``most``, candidates named too rarely are dropped: the long lists can't make up
-    for what is missing. (A list of two doesn't count, but its pair has been compared already.)
+    A heap merges a set's short lists, so every candidate comes up once, with the number of lists that name it. Candidates
+    named too rarely are dropped: the long lists can't make up for what is missing. (Lists of two aren't counted here, as
+    their pairs are compared anyway.)
     """
     lists = lists.where("more")
     members = lists.select("ngram", "name", "n").union(lists.select("ngram", "hub", "hub_n").distinct())
-    weights = roots.groupBy("root").agg(F.count("*").alias("weight"))
-    rooted = (members.join(roots.join(weights, "root").withColumnRenamed("node", "name"), "name", "left")
-              .select("ngram", "name", "n", F.coalesce("root", "name").alias("root"), F.coalesce("weight", F.lit(1)).alias("weight")))
 
     def pair(batches: Batches) -> Batches:
-        """For each list, every set outside the list's largest component, with the sets of other components in order."""
-        def rows() -> Iterator[tuple[int, np.ndarray]]:
-            for ngram, name, n, root, weight in whole_groups(batches):
+        """For each list, every set with the later ones of similar size."""
+        def rows() -> Iterator[tuple]:
+            for ngram, name, n in whole_groups(batches):
                 starts = np.flatnonzero(np.concatenate([[True], ngram[1:] != ngram[:-1]]))
-                ends = np.append(starts[1:], len(ngram))
-                several = np.minimum.reduceat(root, starts) != np.maximum.reduceat(root, starts)
-                for i in np.flatnonzero(several):
-                    own = slice(starts[i], ends[i])
-                    yield from unlinked(name[own], n[own], root[own], weight[own], percent, most)
+                for start, end in zip(starts, np.append(starts[1:], len(ngram)), strict=True):
+                    yield from similar_in_list(name[start:end], n[start:end], percent)
 
         for part in parts(rows(), lambda row: len(row[2])):
             ends = np.cumsum([0, *(len(row[2]) for row in part)])
@@ -202,15 +193,15 @@ def merged_candidates(lists: DataFrame, roots: DataFrame, percent: int, most: in
     def merge(batches: Batches) -> Batches:
         listed = ((a, n, zip(names.values.to_pylist(), sizes.values.to_pylist(), strict=True)) for batch in batches for a, n, names, sizes in zip(
             batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2), batch.column(3), strict=True))
-        counted = ((a, b, lists) for (a, n), own in groupby(listed, key=lambda row: row[:2])
+        counted = ((a, b) for (a, n), own in groupby(listed, key=lambda row: row[:2])
                    for (b, size), same in groupby(heapq.merge(*(x for _, _, x in own)))
-                   if (lists := sum(1 for _ in same)) >= (1 if most else least_short_lists(n, size, percent)))
+                   if sum(1 for _ in same) >= least_short_lists(n, size, percent))
         for part in parts(counted, lambda row: 1):
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*part, strict=True)], ["a", "b", "lists"])
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*part, strict=True)], ["a", "b"])
 
-    return (rooted.repartition("ngram").sortWithinPartitions("ngram")
+    return (members.repartition("ngram").sortWithinPartitions("ngram")
             .mapInArrow(pair, "a bigint, n bigint, others array<bigint>, sizes array<bigint>")
-            .repartition("a").sortWithinPartitions("a").mapInArrow(merge, "a bigint, b bigint, lists bigint"))
+            .repartition("a").sortWithinPartitions("a").mapInArrow(merge, "a bigint, b bigint"))
 
 
 def whole_groups(batches: Batches) -> Iterator[list[np.ndarray]]:
@@ -245,17 +236,15 @@ def least_short_lists(a: int, b: int, percent: int) -> int:
     return max(shared - max(a - head_size(a, percent), b - head_size(b, percent)), 1)
 
 
-def unlinked(name: np.ndarray, n: np.ndarray, root: np.ndarray, weight: np.ndarray, percent: int, most: int | None) -> Iterator[tuple]:
-    """Pairs within one list that a link could connect: a set, its size, and others of similar size in larger components."""
-    order = np.lexsort((root, weight))
-    rank = np.zeros(len(order), np.int64)
-    rank[order] = np.cumsum(np.append(0, root[order][1:] != root[order][:-1]))
+def similar_in_list(name: np.ndarray, n: np.ndarray, percent: int) -> Iterator[tuple]:
+    """Each set of a list, its size, and those of similar size with greater names, in order."""
     order = np.argsort(name)
-    name, n, rank = name[order], n[order].astype(np.int64), rank[order]
-    for row in np.flatnonzero(rank < rank.max()):
-        other = (rank > rank[row]) & (100 * np.minimum(n, n[row]) >= percent * np.maximum(n, n[row]))
-        if other.any():
-            yield int(name[row]), int(n[row]), name[other][:most], n[other][:most]
+    name, n = name[order], n[order].astype(np.int64)
+    for row in range(len(name) - 1):
+        later = n[row + 1:]
+        near = (100 * np.minimum(later, n[row]) >= percent * np.maximum(later, n[row])) & (name[row + 1:] != name[row])
+        if near.any():
+            yield int(name[row]), int(n[row]), name[row + 1:][near], later[near]
 
 
 def parts(rows: Iterator, weight: Callable, limit: int = 100_000) -> Iterator[list]:
@@ -342,8 +331,8 @@ def link_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text
     Words are runs without white space, ignoring the case of A to Z. An n-gram is ``size`` consecutive words; a shorter
     text is one n-gram. Two documents are linked if the n-grams that both have are at least ``percent`` percent of those
     that either has. ``component_id`` is the smallest key that links reach. Null and empty texts have no n-grams and no
-    links. Documents with equal n-grams are always linked; ``n_links`` counts confirmed links to other texts, which is
-    enough to connect a group but not all its pairs. Repeated rows stay. An empty table gives an empty result.
+    links. Documents with equal n-grams are always linked and count as one text: ``n_links`` is the number of other texts,
+    all of them, that a document is linked with. Repeated rows stay. An empty table gives an empty result.
     """
     surveyed = stored(survey(docs, key, text, size), "ngram_survey")
     lists = stored(shared_lists(short_lists(docs, text, size, percent, commonness(surveyed)), percent), "ngram_lists")
@@ -358,11 +347,9 @@ def link_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text
         sets = fetched_sets(docs, likely.select("a").union(likely.select("b")), text, size, ngrams=np.ndarray.tobytes)
         return compared(likely, sets, "ngrams", percent, overlap_reaches)
 
-    pairs = lists.where(similar_sizes("n", "hub_n", percent)).select(F.col("name").alias("a"), F.col("hub").alias("b")).distinct()
-    links = stored(linked(pairs), "ngram_links")
-    for most in FEW, None:  # the last search is for all that may be linked and isn't yet
-        pairs = merged_candidates(lists, components(links), percent, most).select("a", "b")
-        links = stored(links.union(linked(pairs)), "ngram_links")
+    alone = lists.where(~F.col("more") & similar_sizes("n", "hub_n", percent)).select(
+        F.least("name", "hub").alias("a"), F.greatest("name", "hub").alias("b"))
+    links = stored(linked(alone.union(merged_candidates(lists, percent)).distinct()), "ngram_links")
     roots = components(links)
     degrees = links.select("a").union(links.select("b")).groupBy("a").agg(F.count("*").alias("n_links"))
     labelled = (surveyed.where("part is null").select("doc", "name", "n")

@@ -60,6 +60,19 @@ def test_near_duplicates_match_brute_force(docs):
     assert {(r.doc_id, r.n_shingles, r.component_id) for r in found} == {(i, len(sets[i]), smallest[i]) for i in sets}
 
 
+def test_every_link_within_a_group_of_near_copies_counts(spark):
+    """Copies with one to five changed words far apart: some pairs reach the threshold, some don't."""
+    words = [f"w{i}" for i in range(100)]
+    texts = []
+    for i in range(24):
+        changed = {(i * 7 + 20 * j) % 100: f"c{i}" for j in range(i % 5)}
+        texts.append(" ".join(changed.get(place, word) for place, word in enumerate(words)))
+    sets = [{tuple(text.split()[i:i + 5]) for i in range(96)} for text in texts]
+    want = [sum(100 * len(a & b) >= 75 * len(a | b) for b in {frozenset(x) for x in sets} if a != b) for a in sets]
+    found = link_near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert len(set(want)) > 2 and [r.n_links for r in sorted(found)] == want
+
+
 @pytest.mark.parametrize("form", [short_bitmap, long_bitmap])
 def test_bitmaps_never_rule_out_a_link(form):
     """Sizes around powers of two, where the bitmaps of a pair differ in length."""
