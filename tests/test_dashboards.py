@@ -31,3 +31,12 @@ def test_stored_members_equal_the_queries(spark, data_root, tmp_path, name):
     member = next(iter(D.DASHBOARDS[name]))
     again = [tuple(r) for r in store.read(member).collect()]
     assert diff_rows(again, [tuple(r) for r in D.DASHBOARDS[name][member](tables).collect()]) == []
+
+
+def test_the_shared_ledger_is_stored_without_another_shuffle(spark, data_root, tmp_path):
+    tables = star_tables(spark, f"{data_root}/sf0.001")
+    tables = tables.with_tables(ledger=tables.ledger.repartition(3))
+    tables.unique_ledger = True
+    D.shared_enriched(tables, ResultStore(spark, str(tmp_path)), "run")
+    # Every task writes its own rows of a year.
+    assert len(list((tmp_path / "runs" / "run" / "_enriched" / "yr=2024").glob("*.parquet"))) == 3
