@@ -5,6 +5,7 @@ from decimal import Decimal
 
 import pytest
 
+from ledgerstar.operators.ledger import full_id, short_id
 from ledgerstar.plans import accounts as A
 from ledgerstar.plans import activity as V
 from ledgerstar.plans import flows as W
@@ -100,3 +101,12 @@ def test_daily_stats_on_empty_input(tiny):
     empty = tiny.with_tables(ledger=tiny.ledger.limit(0))
     row = V.daily_active_stats(empty).first()
     assert tuple(row) == (None, None, None, None)
+
+
+def test_any_account_id_survives_being_shortened(spark):
+    # Made up for the test: hashes, and texts that resemble one or its 32 bytes.
+    ids = [None, "", "a", "0" * 63, "0" * 64, "0" * 65, "A" * 64, "g" * 64, "0" * 63 + "\n", "ab" * 32, "x" * 32, "é" * 16, "\0", "\0" * 33]
+    rows = spark.createDataFrame([(x,) for x in ids], "id string").withColumn("short", short_id("id")).localCheckpoint()
+    found = rows.select("id", "short", full_id("short").alias("full")).collect()
+    assert all(r["id"] == r["full"] for r in found) and len({r["short"] and bytes(r["short"]) for r in found}) == len(ids)
+    assert len(next(r["short"] for r in found if r["id"] == "ab" * 32)) == 32
