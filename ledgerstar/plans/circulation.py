@@ -16,15 +16,16 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerstar.operators.ledger import dedup_ledger
+from ledgerstar.operators.ledger import full_id, merge_copies, short_ids
 from ledgerstar.plans.store import remove_folder
 from ledgerstar.schema import PAYMENT_OPS
 
 
 def payment_pairs(tables, ops=PAYMENT_OPS) -> DataFrame:
-    """What each account has paid each other one: payer, payee and paid."""
+    """What each account has paid each other one: payer, payee (both as ``short_id`` gives them) and paid."""
     payments = tables.ledger.where(F.col("op_id").isin(*ops) & (F.col("amount") > 0) & (F.col("sender_id") != F.col("receiver_id")))
-    payments = payments if tables.unique_ledger else dedup_ledger(payments)
+    payments = short_ids(payments)
+    payments = payments if tables.unique_ledger else merge_copies(payments)
     return payments.groupBy(F.col("sender_id").alias("payer"), F.col("receiver_id").alias("payee")).agg(F.sum("amount").alias("paid"))
 
 
@@ -43,23 +44,29 @@ def circulation_rank(tables, folder: str, stays: float = 0.85, tolerance: float
     pairs = kept(payment_pairs(tables), "pairs")
     given = pairs.groupBy("payer").agg(F.sum("paid").alias("given"))
     received = pairs.groupBy("payee").agg(F.sum("paid").alias("received"))
-    shares = kept(pairs.join(given, "payer").select("payer", "payee", (F.col("paid").cast("double") / F.col("given").cast("double")).alias("share")), "shares")
+    # The rounds know accounts by number, as every round moves all pairs.
     members = kept(given.join(received, given["payer"] == received["payee"], "full").select(
-        F.coalesce("payer", "payee").alias("account_id"), F.col("payer").isNotNull().alias("pays"),
+        F.monotonically_increasing_id().alias("number"), F.coalesce("payer", "payee").alias("account_id"), "given",
         F.coalesce(F.col("received").cast("double"), F.lit(0.0)).alias("received")), "members")
-    n, n_idle = members.agg(F.count(F.lit(1)), F.count_if(~F.col("pays"))).first()
+    payers = members.select(F.col("account_id").alias("payer"), F.col("number").alias("payer_number"), "given")
+    payees = members.select(F.col("account_id").alias("payee"), F.col("number").alias("payee_number"))
+    shares = kept(pairs.join(payers, "payer").drop("payer").join(payees, "payee").select(
+        F.col("payer_number").alias("payer"), F.col("payee_number").alias("payee"),
+        (F.col("paid").cast("double") / F.col("given").cast("double")).alias("share")), "shares")
+    pays = F.col("given").isNotNull().alias("pays")
+    n, n_idle = members.agg(F.count(F.lit(1)), F.count_if(F.col("given").isNull())).first()
     if not n:
-        return members.select("account_id", F.lit(0.0).alias("score"), "received")
+        return members.select(full_id("account_id").alias("account_id"), F.lit(0.0).alias("score"), "received")
 
     start = (1 - stays) / n
-    state = members.withColumns({"score": F.lit(0.0), "now": F.lit(start)})
+    state = members.select("number", pays, F.lit(0.0).alias("score"), F.lit(start).alias("now"))
     idle, done = n_idle * start, 0
     while True:
         done += 1
-        moved = shares.join(state.select(F.col("account_id").alias("payer"), "now"), "payer").groupBy(
-            F.col("payee").alias("account_id")).agg(F.sum(F.col("share") * F.col("now")).alias("moved"))
-        state = kept(state.join(moved, "account_id", "left").select(
-            "account_id", "pays", "received", (F.col("score") + F.col("now")).alias("score"), F.col("now").alias("before"),
+        moved = shares.join(state.select(F.col("number").alias("payer"), "now"), "payer").groupBy(
+            F.col("payee").alias("number")).agg(F.sum(F.col("share") * F.col("now")).alias("moved"))
+        state = kept(state.join(moved, "number", "left").select(
+            "number", "pays", (F.col("score") + F.col("now")).alias("score"), F.col("now").alias("before"),
             (stays * (F.coalesce("moved", F.lit(0.0)) + idle / n)).alias("now")), f"round-{done}")
         if done > 1:
             remove_folder(spark, f"{folder}/round-{done - 1}")
@@ -75,4 +82,5 @@ def circulation_rank(tables, folder: str, stays: float = 0.85, tolerance: float
         if stays**done <= tolerance * start:  # all the money that is left is too little to matter to anyone
             rest = 1 / (1 - stays)
             break
-    return state.select("account_id", (F.col("score") + rest * F.col("now")).alias("score"), "received")
+    return state.join(members, "number").select(
+        full_id("account_id").alias("account_id"), (F.col("score") + rest * F.col("now")).alias("score"), "received")

@@ -62,6 +62,12 @@ def test_scores_equal_the_dense_solution(spark, tmp_path, name):
         assert got[account] == (pytest.approx(score, rel=0.01), pytest.approx(received))
 
 
+def test_rounds_move_numbers_instead_of_account_ids(spark, tmp_path):
+    tables = StarTables(spark, None, {"ledger": payments(spark, [("a", "b", 1), ("b", "c", 2), ("c", "a", 3)])})
+    circulation_rank(tables, str(tmp_path / "rounds"))
+    assert dict(spark.read.parquet(str(tmp_path / "rounds" / "shares")).dtypes) == {"payer": "bigint", "payee": "bigint", "share": "double"}
+
+
 def test_scores_of_a_whole_ledger(spark, sf001, tmp_path):
     tables = star_tables(spark, sf001)
     rows = tables.ledger.where("op_id in (1, 7)").drop("loaded_at").distinct().collect()
