@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerstar.functions import parse_date_id, valid_date_id, valid_time
-from ledgerstar.operators.ledger import dedup_ledger, ledger_rows
+from ledgerstar.operators.ledger import dedup_ledger, full_ids, ledger_rows, short_ids
 from ledgerstar.plans.sql_common import DATE_ID_SQL
 from ledgerstar.schema import LEDGER_KEY
 
@@ -18,13 +18,13 @@ LEDGER_CHECKS = ["bad_date", "date_not_in_calendar", "bad_time", "unknown_op", "
 
 def checked_rows(ledger: DataFrame, accounts: DataFrame, operations: DataFrame, dates: DataFrame) -> DataFrame:
     """Distinct ledger rows with one boolean column per check and the number of copies."""
-    rows = ledger.groupBy(*LEDGER_KEY).agg(F.min("loaded_at").alias("loaded_at"), F.count(F.lit(1)).alias("copies"))
+    rows = short_ids(ledger).groupBy(*LEDGER_KEY).agg(F.min("loaded_at").alias("loaded_at"), F.count(F.lit(1)).alias("copies"))
     cal = F.broadcast(dates.select("date_id", F.lit(True).alias("in_calendar")))
     ops = F.broadcast(operations.select("op_id", F.lit(True).alias("known_op")))
     senders = accounts.select(F.col("account_id").alias("sender_id"), F.lit(True).alias("known_sender"))
     receivers = accounts.select(F.col("account_id").alias("receiver_id"), F.lit(True).alias("known_receiver"))
-    rows = (rows.join(cal, "date_id", "left").join(ops, "op_id", "left")
-            .join(senders, "sender_id", "left").join(receivers, "receiver_id", "left"))
+    rows = full_ids(rows.join(short_ids(senders), "sender_id", "left").join(short_ids(receivers), "receiver_id", "left")
+                    .join(cal, "date_id", "left").join(ops, "op_id", "left"))
     good_date = valid_date_id("date_id")
     return rows.select(
         *LEDGER_KEY, "loaded_at", "copies",
