@@ -132,9 +132,12 @@ def rewarded_transactions(tables) -> DataFrame:
 def cashback_reconciliation(tables, review_dir: str) -> DataFrame:
     """Per month and status: transactions, spend and cash-back. Those without a purchase are stored for review as
     ``no_purchase`` below ``review_dir``."""
-    found = rewarded_transactions(tables)
     store = ResultStore(tables.spark, review_dir)
     run_id = store.new_run()
+    # Both results need every transaction, so they are found once and stored.
+    transactions = rewarded_transactions(tables)
+    store.write(run_id, "_transactions", transactions)
+    found = store.written(run_id, "_transactions", transactions)
     store.commit(run_id, {"no_purchase": store.write(run_id, "no_purchase", found.filter("status = 'no_purchase'"))})
     return found.groupBy("month", "status").agg(
         F.count(F.lit(1)).alias("n_tx"), total("spend").alias("spend"), total("discount").alias("discount"), total("bonus").alias("bonus"))
