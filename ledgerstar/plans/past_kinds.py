@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerstar.functions import fold_kind, parse_date_id
-from ledgerstar.operators.ledger import dedup_ledger
+from ledgerstar.operators.ledger import full_ids, merge_copies, short_ids
 from ledgerstar.plans.sql_common import DATE_ID_SQL, DEDUP_CTE, KIND_CLASS_SQL
 from ledgerstar.schema import LEDGER_COLUMNS
 from ledgerstar.sources.accounts_history import ACCOUNT_HISTORY_SQL
@@ -26,12 +26,14 @@ def ledger_with_past_kinds(tables, history: DataFrame) -> DataFrame:
     """
     states = history.groupBy("account_id").agg(
         F.array_sort(F.collect_list(F.struct("valid_from", fold_kind("kind").alias("kind"), "address_id")), by_time).alias("states"))
-    rows = tables.ledger if tables.unique_ledger else dedup_ledger(tables.ledger)
+    rows = short_ids(tables.ledger)
+    rows = rows if tables.unique_ledger else merge_copies(rows)
     moment = parse_date_id("date_id").cast("timestamp")
     for party in ("sender", "receiver"):
         own = states.select(F.col("account_id").alias(f"{party}_id"), F.col("states").alias(f"{party}_states"))
-        rows = rows.join(own, f"{party}_id", "left").withColumn(party, state_at(F.col(f"{party}_states"), moment))
-    return rows.select(*LEDGER_COLUMNS, *(F.col(f"{party}.{c}").alias(f"{party}_{c}") for party in ("sender", "receiver") for c in ("kind", "address_id")))
+        # Only the one state goes on, not the whole history.
+        rows = rows.join(short_ids(own), f"{party}_id", "left").withColumn(party, state_at(F.col(f"{party}_states"), moment)).drop(f"{party}_states")
+    return full_ids(rows).select(*LEDGER_COLUMNS, *(F.col(f"{party}.{c}").alias(f"{party}_{c}") for party in ("sender", "receiver") for c in ("kind", "address_id")))
 
 
 def by_time(a: Column, b: Column) -> Column:

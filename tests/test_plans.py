@@ -38,3 +38,15 @@ def test_operation_filter_reaches_the_scan(spark, sf001, name, capsys):
 def test_dimensions_are_broadcast(spark, sf001, capsys):
     text = plan_text(catalog.totals_by_flow_type(spark, sf001), capsys)
     assert text.count("BroadcastExchange") >= 2
+
+
+@pytest.mark.parametrize("name", ["dedup_ledger", "enriched_ledger", "purchase_rows", "validate_ledger", "ledger_with_past_kinds"])
+def test_account_ids_are_shortened_before_the_first_shuffle(spark, sf001, name, capsys):
+    text = plan_text(getattr(catalog, name)(spark, sf001), capsys)
+    before_shuffles = text[text.rindex("Exchange hashpartitioning(tx_id"):]
+    assert "unhex(sender_id" in before_shuffles and "unhex(receiver_id" in before_shuffles
+
+
+def test_cashback_reads_its_transactions_from_storage(spark, sf001, capsys):
+    text = plan_text(catalog.cashback_reconciliation(spark, sf001), capsys)
+    assert "_transactions" in text and "ledger.parquet" not in text
