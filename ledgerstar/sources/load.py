@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerstar.operators.ledger import full_ids, short_ids
 from ledgerstar.operators.quality import checked_rows
 from ledgerstar.plans.store import ResultStore
 from ledgerstar.schema import LEDGER_COLUMNS
@@ -87,7 +88,8 @@ def load_star_tables(tables, out_dir: str) -> DataFrame:
     valid = checked.filter(F.size("failed_rules") == 0).select(
         *LEDGER_COLUMNS, F.substring("date_id", 1, 6).alias("month"))
     invalid = checked.filter(F.size("failed_rules") > 0).select(*LEDGER_COLUMNS, "failed_rules")
-    written = store.write(run_id, "ledger", valid, partition_by=["month"])
+    valid = full_ids(short_ids(valid).hint("rebalance", "month"))
+    written = store.write(run_id, "ledger", valid, partition_by=["month"], rebalance=False)
     quarantined = store.write(run_id, "ledger_quarantine", invalid)
     ledger_counts = checked.agg(F.coalesce(F.sum("copies"), F.lit(0)).alias("read"),
                                 F.count(F.lit(1)).alias("distinct")).first()
