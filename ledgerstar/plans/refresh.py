@@ -18,7 +18,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerstar.operators.ledger import build_enriched, dedup_ledger
+from ledgerstar.operators.ledger import build_enriched, dedup_ledger, full_ids, short_ids
 from ledgerstar.plans.dashboards import DASHBOARDS
 from ledgerstar.plans.store import ResultStore, path_exists, remove_folder, utc_now
 from ledgerstar.schema import LEDGER, LEDGER_COLUMNS, LEDGER_KEY
@@ -119,7 +119,7 @@ class DashboardRefresh:
 
     def _write_months(self, rows: DataFrame, path: str) -> dict[str, str]:
         """Write rows by value month, few files each; returns every month's folder."""
-        rows.hint("rebalance", "month").write.partitionBy("month").parquet(path)
+        full_ids(short_ids(rows).hint("rebalance", "month")).write.partitionBy("month").parquet(path)
         if not path_exists(self.spark, path):
             return {}
         months = self.spark.read.schema(f"{LEDGER.toDDL()}, month string").parquet(path).select("month").distinct().collect()
@@ -136,12 +136,12 @@ class DashboardRefresh:
         known = {m: pieces[m] for m in delivered if m in pieces}
         if not known:
             return pieces | {m: [path] for m, path in delivered.items()}, set(delivered)
-        incoming = self._read_pieces({m: [path] for m, path in delivered.items()}).withColumn("month", value_month())
+        incoming = short_ids(self._read_pieces({m: [path] for m, path in delivered.items()})).withColumn("month", value_month())
         # Few stored rows share a transaction with the delivery, so only these are compared in full.
         same = self._read_pieces(known).join(incoming.select("tx_id").distinct(), "tx_id", "left_semi")
-        stored = same.select(*(F.col(c).alias(f"stored_{c}") for c in LEDGER_COLUMNS))
+        stored = short_ids(same).select(*(F.col(c).alias(f"stored_{c}") for c in LEDGER_COLUMNS))
         equal = [F.col(c).eqNullSafe(F.col(f"stored_{c}")) for c in LEDGER_KEY]
-        news = incoming.join(stored, equal, "left").where("stored_tx_id is null or loaded_at < stored_loaded_at")
+        news = full_ids(incoming.join(stored, equal, "left").where("stored_tx_id is null or loaded_at < stored_loaded_at"))
         added = self._write_months(news.withColumn("copy", F.col("stored_tx_id").isNotNull()).select(*LEDGER_COLUMNS, "copy", "month"), f"{folder}/added")
         pieces = pieces | {m: [*pieces.get(m, []), path] for m, path in added.items()}
         if not added:
