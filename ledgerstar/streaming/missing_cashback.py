@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerstar import schema as S
-from ledgerstar.operators.ledger import account_lookup, purchase_filter
+from ledgerstar.operators.ledger import full_ids, purchase_filter, short_ids, with_receiver, with_sender
 from ledgerstar.plans.sql_common import BASE_CTES
 from ledgerstar.streaming.ledger_stream import LedgerStream
 
@@ -52,8 +52,9 @@ class MissingCashbackStream(LedgerStream):
         now = max((t for t in (self.latest, before and before["now"]) if t is not None), default=None)
         if now is None:
             return
-        parties = (rows.join(account_lookup(self.accounts, "sender", with_details=False), "sender_id", "left")
-                   .join(account_lookup(self.accounts, "receiver", with_details=False), "receiver_id", "left"))
+        # Only payments can be purchases, so no other row is moved to its accounts.
+        payments = short_ids(rows.where(F.col("op_id").isin(*S.PAYMENT_OPS)))
+        parties = full_ids(with_receiver(with_sender(payments, self.accounts, with_details=False), self.accounts))
         bought = parties.where(purchase_filter()).withColumn("due_at", F.col("loaded_at") + F.lit(self.wait)).select(WAITING.names)
         waiting = self._left_before("waiting", WAITING, batch_id).unionByName(bought)
         paid = rows.where(F.col("op_id").isin(*S.CASHBACK_OPS)).select(CASHBACK.names)
