@@ -6,9 +6,9 @@ may lie up to 120 days before ``loaded_at``). A file-source stream with a
 checkpoint hands each micro-batch to ``foreachBatch``, which
 
 1. merges repeats inside the batch (earliest ``loaded_at``);
-2. drops rows already ingested by earlier batches: each transaction is compared
-   with the hashes of its stored rows, restricted to the months the batch
-   touches so only those partitions are read. Rows are dealt by transaction
+2. drops rows already ingested by earlier batches: each row's hash is looked up
+   among those of the stored rows, restricted to the months the batch
+   touches so only those partitions are read. Rows are dealt by hash
    once, for both steps, and stored rows move as hashes only;
 3. appends the new rows to the ingested table, partitioned by value month
    (``yyyyMM``, or ``invalid``), batch id and attempt;
@@ -36,7 +36,7 @@ from pyspark.sql import types as T
 
 from ledgerstar import schema as S
 from ledgerstar.functions import flow_type, is_business, is_consumer, parse_date_id, valid_date_id
-from ledgerstar.operators.ledger import account_lookup, calendar
+from ledgerstar.operators.ledger import calendar, full_ids, short_ids, with_receiver, with_sender
 from ledgerstar.plans.activity import rolling_purchase_filter, with_trailing_sums
 from ledgerstar.sources.tables import StarTables
 
@@ -149,10 +149,9 @@ class LedgerStream:
         # Months are few and known here, so the scan skips the folders of all others.
         months = [row["month"] for row in batch.select(value_month().alias("month")).distinct().collect()]
         stored = (self.read_table().filter((F.col("batch_id") != batch_id) & F.col("month").isin(months))
-                  .groupBy("tx_id").agg(F.collect_list(F.struct(row_hash().alias("hash"), "loaded_at")).alias("stored")))
-        same = F.filter("stored", lambda row: row["hash"] == row_hash())
-        incoming = (batch.repartition("tx_id").groupBy(*S.LEDGER_KEY).agg(F.min("loaded_at").alias("loaded_at"))
-                    .join(stored, "tx_id", "left").withColumn("stored_loaded_at", F.get(same, F.lit(0))["loaded_at"]))
+                  .groupBy(row_hash().alias("hash")).agg(F.min("loaded_at").alias("stored_loaded_at")))
+        incoming = full_ids(short_ids(batch.withColumn("hash", row_hash())).repartition("hash")
+                            .groupBy("hash", *S.LEDGER_KEY).agg(F.min("loaded_at").alias("loaded_at")).join(stored, "hash", "left"))
         is_earlier = F.col("loaded_at") < F.col("stored_loaded_at")
         seen = Observation()
         new_rows = (incoming.observe(seen, F.count_if(is_earlier).alias("earlier")).filter(F.col("stored_loaded_at").isNull())
@@ -169,14 +168,13 @@ class LedgerStream:
 
     def _write_state(self, rows: DataFrame, batch_id: int, attempt: str) -> None:
         # Every result needs the kinds of both parties, so they are looked up once.
-        parties = (rows.select("tx_id", "date_id", "op_id", "amount", "sender_id", "receiver_id")
-                   .join(account_lookup(self.accounts, "receiver", with_details=False), "receiver_id", "left").drop("receiver_id")
-                   .join(account_lookup(self.accounts, "sender", with_details=False), "sender_id", "left").persist())
+        known = with_receiver(short_ids(rows.select("tx_id", "date_id", "op_id", "amount", "sender_id", "receiver_id")), self.accounts)
+        parties = with_sender(known.drop("receiver_id"), self.accounts, with_details=False).persist()
         # Distinct (date, consumer) activity facts, with a buyer flag.
         buy = F.coalesce(F.col("op_id").isin(*S.PAYMENT_OPS), F.lit(False)) & is_business("receiver_kind")
         active = (parties.filter(valid_date_id("date_id") & is_consumer("sender_kind"))
                   .groupBy("date_id", "sender_id").agg(F.max(buy.cast("int")).alias("buyer")))
-        self._append(active, self.state_path("active_pairs"), batch_id, attempt)
+        self._append(full_ids(active), self.state_path("active_pairs"), batch_id, attempt)
         # Daily purchase sums.
         daily = (parties.withColumn("full_date", parse_date_id("date_id"))
                  .filter(F.col("full_date").isNotNull() & rolling_purchase_filter())
@@ -220,7 +218,7 @@ class LedgerStream:
         return StarTables(self.spark, None, frames, unique_ledger=True)
 
     def daily_active(self) -> DataFrame:
-        pairs = self._read(self.state_path("active_pairs"), ACTIVE_PAIRS)
+        pairs = short_ids(self._read(self.state_path("active_pairs"), ACTIVE_PAIRS))
         per_pair = pairs.groupBy("date_id", "sender_id").agg(F.max("buyer").alias("buyer"))
         return per_pair.groupBy("date_id").agg(
             F.count(F.lit(1)).alias("n_active"), F.sum("buyer").cast("bigint").alias("n_buyers")).select(
