@@ -47,6 +47,6 @@ def test_account_ids_are_shortened_before_the_first_shuffle(spark, sf001, name,
     assert "unhex(sender_id" in before_shuffles and "unhex(receiver_id" in before_shuffles
 
 
-def test_cashback_reads_its_transactions_from_storage(spark, sf001, capsys):
-    text = plan_text(catalog.cashback_reconciliation(spark, sf001), capsys)
-    assert "_transactions" in text and "ledger.parquet" not in text
+def test_cashback_reads_its_transactions_from_storage(spark, sf001):
+    files = catalog.cashback_reconciliation(spark, sf001).inputFiles()
+    assert files and all("/_transactions/" in file for file in files)
