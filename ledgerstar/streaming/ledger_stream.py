@@ -13,8 +13,8 @@ checkpoint hands each micro-batch to ``foreachBatch``, which
 3. appends the new rows to the ingested table, partitioned by value month
    (``yyyyMM``, or ``invalid``), batch id and attempt;
 4. appends compact per-batch state derived from the new rows only: distinct
-   (date, consumer) activity facts, daily purchase sums, and per-month flow
-   sums with the distinct transaction ids behind them;
+   (date, consumer) activity facts, daily purchase sums, and the flow sums of
+   each transaction and date. One aggregate over the rows gives all three;
 5. appends a commit record ``(batch_id, attempt)``.
 
 Readers only see committed attempts, one per batch id. A batch replayed after
@@ -38,6 +38,7 @@ from ledgerstar import schema as S
 from ledgerstar.functions import flow_type, is_business, is_consumer, parse_date_id, valid_date_id
 from ledgerstar.operators.ledger import calendar, full_ids, short_ids, with_receiver, with_sender
 from ledgerstar.plans.activity import rolling_purchase_filter, with_trailing_sums
+from ledgerstar.plans.store import path_exists
 from ledgerstar.sources.tables import StarTables
 
 INVALID_MONTH = "invalid"
@@ -49,10 +50,11 @@ ACTIVE_PAIRS = T.StructType([T.StructField("date_id", T.StringType()), T.StructF
                              T.StructField("buyer", T.IntegerType())])
 DAILY_PURCHASES = T.StructType([T.StructField("full_date", T.DateType()),
                                 T.StructField("amount", T.DecimalType(22, 2))])
-FLOW_SUMS = T.StructType([T.StructField("yr", T.IntegerType()), T.StructField("mo", T.IntegerType()),
-                          T.StructField("flow_type", T.StringType()), T.StructField("amount", T.DecimalType(22, 2))])
-FLOW_TX = T.StructType([T.StructField("yr", T.IntegerType()), T.StructField("mo", T.IntegerType()),
-                        T.StructField("flow_type", T.StringType()), T.StructField("tx_id", T.LongType())])
+FLOWS = T.StructType([T.StructField("date_id", T.StringType()), T.StructField("flow_type", T.StringType()),
+                      T.StructField("tx_id", T.LongType()), T.StructField("amount", T.DecimalType(22, 2))])
+# One table holds the rows of these three, each with its own columns and nulls in the others.
+FACTS = T.StructType([*{f.name: f for t in (ACTIVE_PAIRS, DAILY_PURCHASES, FLOWS) for f in t.fields}.values(),
+                      T.StructField("result", T.StringType())])
 COMMITS = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("attempt", T.StringType()),
                         T.StructField("committed_at", T.TimestampType())])
 
@@ -66,14 +68,11 @@ def row_hash() -> F.Column:
     return F.xxhash64(*S.LEDGER_KEY, *[F.isnull(c) for c in S.LEDGER_KEY])
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).limit(0).collect()
-        return True
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return False
-        raise
+def fact(result: str, given: F.Column, **values: F.Column) -> F.Column:
+    """What a transfer with ``short_ids`` adds to a result: a row of ``FACTS``, or null unless ``given``."""
+    values["result"] = F.lit(result)
+    types = {f.name: f.dataType for f in FACTS.fields} | {"sender_id": T.BinaryType()}
+    return F.when(given, F.struct(*(values.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in types.items())))
 
 
 class LedgerStream:
@@ -121,23 +120,29 @@ class LedgerStream:
             raise query.exception()
 
     def _append(self, df: DataFrame, path: str, batch_id: int, attempt: str, partitions: tuple = ()) -> None:
-        out = df.withColumn("batch_id", F.lit(batch_id).cast("bigint")).withColumn("attempt", F.lit(attempt))
+        # As text, the number is no part of the compiled code, which then serves all batches.
+        out = df.withColumn("batch_id", F.lit(str(batch_id))).withColumn("attempt", F.lit(attempt))
         out.write.mode("append").partitionBy(*partitions, "batch_id", "attempt").parquet(path)
 
     def committed(self) -> DataFrame:
         """(batch_id, attempt) of the committed attempt of every processed batch."""
-        if not _exists(self.spark, self.commit_path):
+        if not path_exists(self.spark, self.commit_path):
             return self.spark.createDataFrame([], "batch_id bigint, attempt string")
         log = self.spark.read.schema(COMMITS).parquet(self.commit_path)
         return log.groupBy("batch_id").agg(F.max_by("attempt", F.struct("committed_at", "attempt")).alias("attempt"))
 
-    def _read(self, path: str, schema: T.StructType) -> DataFrame:
-        """Rows of committed attempts only."""
+    def _read(self, path: str, schema: T.StructType, folders: list[str] | None = None) -> DataFrame:
+        """Rows of committed attempts only; with ``folders``, only those below these partitions are listed and read."""
         full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType()),
                                              T.StructField("attempt", T.StringType())])
-        if not _exists(self.spark, path):
-            return self.spark.createDataFrame([], full)
-        return self.spark.read.schema(full).parquet(path).join(self.committed(), ["batch_id", "attempt"], "left_semi")
+        return self._files(path, full, folders).join(self.committed(), ["batch_id", "attempt"], "left_semi")
+
+    def _files(self, path: str, schema: T.StructType, folders: list[str] | None = None) -> DataFrame:
+        paths = [path] if folders is None else [f"{path}/{folder}" for folder in folders]
+        found = [p for p in paths if path_exists(self.spark, p)]
+        if not found:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).option("basePath", path).parquet(*found)
 
     def read_table(self) -> DataFrame:
         return self._read(self.table_path, INGESTED)
@@ -146,9 +151,9 @@ class LedgerStream:
         attempt = uuid.uuid4().hex
         # A stream's own session plans without adaptive execution: every shuffle partition would write a file per month.
         batch.sparkSession.conf.set("spark.sql.adaptive.enabled", "true")
-        # Months are few and known here, so the scan skips the folders of all others.
+        # Months are few and known here, so the folders of all others are not even listed.
         months = [row["month"] for row in batch.select(value_month().alias("month")).distinct().collect()]
-        stored = (self.read_table().filter((F.col("batch_id") != batch_id) & F.col("month").isin(months))
+        stored = (self._read(self.table_path, INGESTED, [f"month={month}" for month in months]).filter(F.col("batch_id") != batch_id)
                   .groupBy(row_hash().alias("hash")).agg(F.min("loaded_at").alias("stored_loaded_at")))
         incoming = full_ids(short_ids(batch.withColumn("hash", row_hash())).repartition("hash")
                             .groupBy("hash", *S.LEDGER_KEY).agg(F.min("loaded_at").alias("loaded_at")).join(stored, "hash", "left"))
@@ -160,8 +165,7 @@ class LedgerStream:
         # A copy delivered after a later-loaded one, which is rare: remember its earlier loaded_at.
         if seen.get["earlier"]:
             self._append(incoming.filter(is_earlier).select(*S.LEDGER_COLUMNS), self.state_path("earlier_copies"), batch_id, attempt)
-        fresh = (self.spark.read.schema(INGESTED_FILES).parquet(self.table_path)
-                 .filter((F.col("batch_id") == batch_id) & (F.col("attempt") == attempt)))
+        fresh = self._files(self.table_path, INGESTED_FILES, [f"month={month}/batch_id={batch_id}/attempt={attempt}" for month in months])
         self._write_state(fresh, batch_id, attempt)
         record = [(int(batch_id), attempt, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
         self.spark.createDataFrame(record, COMMITS).coalesce(1).write.mode("append").parquet(self.commit_path)
@@ -169,27 +173,24 @@ class LedgerStream:
     def _write_state(self, rows: DataFrame, batch_id: int, attempt: str) -> None:
         # Every result needs the kinds of both parties, so they are looked up once.
         known = with_receiver(short_ids(rows.select("tx_id", "date_id", "op_id", "amount", "sender_id", "receiver_id")), self.accounts)
-        parties = with_sender(known.drop("receiver_id"), self.accounts, with_details=False).persist()
-        # Distinct (date, consumer) activity facts, with a buyer flag.
+        parties = with_sender(known.drop("receiver_id"), self.accounts, with_details=False)
+        listed = self.operations.select("op_id").distinct().withColumn("listed", F.lit(True))
+        day, amount = F.col("full_date"), F.col("amount")
         buy = F.coalesce(F.col("op_id").isin(*S.PAYMENT_OPS), F.lit(False)) & is_business("receiver_kind")
-        active = (parties.filter(valid_date_id("date_id") & is_consumer("sender_kind"))
-                  .groupBy("date_id", "sender_id").agg(F.max(buy.cast("int")).alias("buyer")))
-        self._append(full_ids(active), self.state_path("active_pairs"), batch_id, attempt)
-        # Daily purchase sums.
-        daily = (parties.withColumn("full_date", parse_date_id("date_id"))
-                 .filter(F.col("full_date").isNotNull() & rolling_purchase_filter())
-                 .groupBy("full_date").agg(F.sum("amount").alias("amount")))
-        self._append(daily, self.state_path("daily_purchases"), batch_id, attempt)
-        # Flow-type sums and the distinct transactions behind them.
-        flows = (parties.join(F.broadcast(calendar(self.dates).select("date_id", "yr", "mo")), "date_id", "left")
-                 .join(F.broadcast(self.operations.select("op_id")), "op_id", "left_semi")
-                 .filter(F.col("op_id") != S.INTERNAL)
-                 .withColumn("flow_type", flow_type("op_id", "sender_kind", "receiver_kind")))
-        sums = flows.groupBy("yr", "mo", "flow_type").agg(F.sum("amount").alias("amount"))
-        self._append(sums, self.state_path("flow_sums"), batch_id, attempt)
-        txs = flows.select("yr", "mo", "flow_type", "tx_id").distinct()
-        self._append(txs, self.state_path("flow_tx"), batch_id, attempt)
-        parties.unpersist()
+        facts = F.array(
+            fact("active_pairs", day.isNotNull() & is_consumer("sender_kind"), date_id=F.col("date_id"),
+                 sender_id=F.col("sender_id"), buyer=buy),
+            fact("daily_purchases", day.isNotNull() & rolling_purchase_filter(), full_date=day, amount=amount),
+            fact("flows", F.col("listed") & (F.col("op_id") != S.INTERNAL), date_id=F.col("date_id"), tx_id=F.col("tx_id"),
+                 flow_type=flow_type("op_id", "sender_kind", "receiver_kind"), amount=amount))
+        added = (parties.join(F.broadcast(listed), "op_id", "left").withColumn("full_date", parse_date_id("date_id"))
+                 .select(F.inline(F.array_compact(facts))))
+        keys = [name for name in FACTS.names if name not in ("buyer", "amount")]
+        sums = added.groupBy(*keys).agg(F.max("buyer").alias("buyer"), F.sum("amount").cast("decimal(22,2)").alias("amount"))
+        self._append(full_ids(sums), self.state_path("facts"), batch_id, attempt, ("result",))
+
+    def _facts(self, result: str, schema: T.StructType) -> DataFrame:
+        return self._read(self.state_path("facts"), FACTS, [f"result={result}"]).select(schema.names)
 
     # Results after any number of batches.
     def ingested(self) -> DataFrame:
@@ -218,22 +219,20 @@ class LedgerStream:
         return StarTables(self.spark, None, frames, unique_ledger=True)
 
     def daily_active(self) -> DataFrame:
-        pairs = short_ids(self._read(self.state_path("active_pairs"), ACTIVE_PAIRS))
+        pairs = short_ids(self._facts("active_pairs", ACTIVE_PAIRS))
         per_pair = pairs.groupBy("date_id", "sender_id").agg(F.max("buyer").alias("buyer"))
         return per_pair.groupBy("date_id").agg(
             F.count(F.lit(1)).alias("n_active"), F.sum("buyer").cast("bigint").alias("n_buyers")).select(
             "date_id", parse_date_id("date_id").alias("full_date"), "n_active", "n_buyers")
 
     def daily_totals(self) -> DataFrame:
-        parts = self._read(self.state_path("daily_purchases"), DAILY_PURCHASES)
+        parts = self._facts("daily_purchases", DAILY_PURCHASES)
         daily = parts.groupBy("full_date").agg(F.sum("amount").cast("double").alias("day_total"))
         return with_trailing_sums(daily).select("full_date", "day_total", "sum_14", "sum_14_lag")
 
     def flow_totals(self) -> DataFrame:
-        sums = self._read(self.state_path("flow_sums"), FLOW_SUMS).groupBy("yr", "mo", "flow_type").agg(
-            F.sum("amount").cast("double").alias("total"))
-        txs = self._read(self.state_path("flow_tx"), FLOW_TX).groupBy("yr", "mo", "flow_type").agg(
-            F.count_distinct("tx_id").alias("n_tx"))
+        dates = F.broadcast(calendar(self.dates).select("date_id", "yr", "mo"))
         keys = ["yr", "mo", "flow_type"]
-        cond = [sums[k].eqNullSafe(txs[k]) for k in keys]
-        return sums.join(txs, cond).select(*[sums[k] for k in keys], txs["n_tx"], sums["total"])
+        # A transaction may come in several batches, but counts once.
+        per_tx = self._facts("flows", FLOWS).join(dates, "date_id", "left").groupBy(*keys, "tx_id").agg(F.sum("amount").alias("amount"))
+        return per_tx.groupBy(*keys).agg(F.count("tx_id").alias("n_tx"), F.sum("amount").cast("double").alias("total"))

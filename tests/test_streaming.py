@@ -87,6 +87,14 @@ def test_small_batches_leave_one_file_per_month(spark, data_root, tmp_path):
     assert len(months) > 12 and all(len(list(month.rglob("*.parquet"))) == 1 for month in months)
 
 
+def test_a_batch_writes_all_results_at_once(spark, data_root, tmp_path):
+    tables = star_tables(spark, f"{data_root}/sf0.001")
+    stream = LedgerStream(spark, "", str(tmp_path / "state"), tables.accounts, tables.operations, tables.dates)
+    stream.process_batch(tables.ledger, 0)
+    assert len(list((tmp_path / "state" / "state").rglob("_SUCCESS"))) == 1
+    assert len(list((tmp_path / "state" / "state").rglob("*.parquet"))) == 3
+
+
 def test_rows_that_differ_in_the_place_of_a_null_are_both_kept(spark, tmp_path):
     stream = LedgerStream(spark, "", str(tmp_path / "state"), spark.createDataFrame([], ACCOUNTS),
                           spark.createDataFrame([], OPERATIONS), spark.createDataFrame([], DATES))
