@@ -66,6 +66,19 @@ def test_predictions_dashboard_stores_one_run(spark, trained, tmp_path):
     assert math.isclose(report["total"], daily_total, abs_tol=0.01)
 
 
+def test_training_goes_back_to_the_ledger_only_once(spark, data_root, monkeypatch):
+    plans = []
+
+    class Trainer:
+        def fit(self, rows):
+            plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+
+    monkeypatch.setattr(FC, "revenue_pipeline", lambda params: Trainer())
+    _, meta, _ = FC.train_revenue_model(star_tables(spark, f"{data_root}/sf0.001"))
+    assert meta["n_rows"] > 0
+    assert len(plans) == 1 and "InMemoryRelation" in plans[0]
+
+
 def test_model_beats_the_mean_on_held_out_months(spark, data_root):
     tables = star_tables(spark, f"{data_root}/sf0.01")
     row = FC.holdout_scores(tables, "2024-01-01", "2024-09-30", "2024-10-01", "2024-12-31").first()
