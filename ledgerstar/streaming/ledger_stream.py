@@ -11,7 +11,8 @@ checkpoint hands each micro-batch to ``foreachBatch``, which
    touches so only those partitions are read. Rows are dealt by hash
    once, for both steps, and stored rows move as hashes only;
 3. appends the new rows to the ingested table, partitioned by value month
-   (``yyyyMM``, or ``invalid``), batch id and attempt;
+   (``yyyyMM``, or ``invalid``), batch id and attempt. The same write puts copies
+   loaded before the stored ones into a partition of their own;
 4. appends compact per-batch state derived from the new rows only: distinct
    (date, consumer) activity facts, daily purchase sums, and the flow sums of
    each transaction and date. One aggregate over the rows gives all three;
@@ -30,7 +31,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -42,6 +43,8 @@ from ledgerstar.plans.store import path_exists
 from ledgerstar.sources.tables import StarTables
 
 INVALID_MONTH = "invalid"
+# In place of a month: copies of stored transfers that were loaded earlier.
+EARLIER_COPIES = "earlier"
 # Stored tables, read back with their partition columns' types declared.
 INGESTED = T.StructType(S.LEDGER.fields + [T.StructField("month", T.StringType())])
 INGESTED_FILES = T.StructType(INGESTED.fields + [T.StructField("batch_id", T.LongType()),
@@ -145,7 +148,7 @@ class LedgerStream:
         return self.spark.read.schema(schema).option("basePath", path).parquet(*found)
 
     def read_table(self) -> DataFrame:
-        return self._read(self.table_path, INGESTED)
+        return self._read(self.table_path, INGESTED).filter(F.col("month") != EARLIER_COPIES)
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         attempt = uuid.uuid4().hex
@@ -157,14 +160,11 @@ class LedgerStream:
                   .groupBy(row_hash().alias("hash")).agg(F.min("loaded_at").alias("stored_loaded_at")))
         incoming = full_ids(short_ids(batch.withColumn("hash", row_hash())).repartition("hash")
                             .groupBy("hash", *S.LEDGER_KEY).agg(F.min("loaded_at").alias("loaded_at")).join(stored, "hash", "left"))
-        is_earlier = F.col("loaded_at") < F.col("stored_loaded_at")
-        seen = Observation()
-        new_rows = (incoming.observe(seen, F.count_if(is_earlier).alias("earlier")).filter(F.col("stored_loaded_at").isNull())
-                    .select(*S.LEDGER_COLUMNS, value_month().alias("month")))
-        self._append(new_rows, self.table_path, batch_id, attempt, ("month",))
-        # A copy delivered after a later-loaded one, which is rare: remember its earlier loaded_at.
-        if seen.get["earlier"]:
-            self._append(incoming.filter(is_earlier).select(*S.LEDGER_COLUMNS), self.state_path("earlier_copies"), batch_id, attempt)
+        # One pass writes both the new rows and the rare copies delivered after a later-loaded one.
+        is_new, is_earlier = F.col("stored_loaded_at").isNull(), F.col("loaded_at") < F.col("stored_loaded_at")
+        kept = incoming.filter(is_new | is_earlier).select(
+            *S.LEDGER_COLUMNS, F.when(is_new, value_month()).otherwise(EARLIER_COPIES).alias("month"))
+        self._append(kept, self.table_path, batch_id, attempt, ("month",))
         fresh = self._files(self.table_path, INGESTED_FILES, [f"month={month}/batch_id={batch_id}/attempt={attempt}" for month in months])
         self._write_state(fresh, batch_id, attempt)
         record = [(int(batch_id), attempt, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
@@ -184,7 +184,7 @@ class LedgerStream:
             fact("flows", F.col("listed") & (F.col("op_id") != S.INTERNAL), date_id=F.col("date_id"), tx_id=F.col("tx_id"),
                  flow_type=flow_type("op_id", "sender_kind", "receiver_kind"), amount=amount))
         added = (parties.join(F.broadcast(listed), "op_id", "left").withColumn("full_date", parse_date_id("date_id"))
-                 .select(F.inline(F.array_compact(facts))))
+                 .select(F.inline(facts)).filter(F.col("result").isNotNull()))
         keys = [name for name in FACTS.names if name not in ("buyer", "amount")]
         sums = added.groupBy(*keys).agg(F.max("buyer").alias("buyer"), F.sum("amount").cast("decimal(22,2)").alias("amount"))
         self._append(full_ids(sums), self.state_path("facts"), batch_id, attempt, ("result",))
@@ -201,7 +201,7 @@ class LedgerStream:
         they are kept aside and applied here with a small join.
         """
         table = self.read_table().select(*S.LEDGER_COLUMNS, "month")
-        earlier = self._read(self.state_path("earlier_copies"), S.LEDGER)
+        earlier = self._read(self.table_path, INGESTED, [f"month={EARLIER_COPIES}"])
         earlier = earlier.groupBy(*S.LEDGER_KEY).agg(F.min("loaded_at").alias("earlier_loaded_at"))
         cond = [table[c].eqNullSafe(earlier[c]) for c in S.LEDGER_KEY]
         joined = table.join(earlier, cond, "left")

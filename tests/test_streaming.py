@@ -126,3 +126,18 @@ def test_missing_cashback_in_any_batches(spark, data_root, tmp_path, cuts):
     last = stream.committed().agg(F.max("batch_id")).first()[0]
     assert stream._left_before("waiting", WAITING, last + 1).where(F.col("due_at") < now).isEmpty()
     assert stream._left_before("cashback", CASHBACK, last + 1).where(F.col("loaded_at") < now - dt.timedelta(days=120)).isEmpty()
+
+
+def test_a_batch_with_earlier_copies_is_read_once(spark, tmp_path):
+    """New rows and earlier copies of stored ones go to the table in one write."""
+    stream = LedgerStream(spark, "", str(tmp_path / "state"), spark.createDataFrame([], ACCOUNTS),
+                          spark.createDataFrame([], OPERATIONS), spark.createDataFrame([], DATES))
+    rows = [(i, "20240501", None, 1, "a", "b", None, dt.datetime(2024, 5, day)) for i, day in [(1, 9), (1, 3), (2, 4)]]
+    appended = []
+    append = stream._append
+    stream._append = lambda df, path, *args: (appended.append(path), append(df, path, *args))
+    stream.process_batch(spark.createDataFrame(rows[:1], LEDGER), 0)
+    stream.process_batch(spark.createDataFrame(rows[1:], LEDGER), 1)
+    assert appended == [stream.table_path, stream.state_path("facts")] * 2
+    assert sorted((r["tx_id"], r["loaded_at"].day, r["month"]) for r in stream.ingested().collect()) == [(1, 3, "202405"), (2, 4, "202405")]
+    assert stream.read_table().count() == 2
