@@ -40,3 +40,12 @@ def test_the_shared_ledger_is_stored_without_another_shuffle(spark, data_root, t
     D.shared_enriched(tables, ResultStore(spark, str(tmp_path)), "run")
     # Every task writes its own rows of a year.
     assert len(list((tmp_path / "runs" / "run" / "_enriched" / "yr=2024").glob("*.parquet"))) == 3
+
+
+@pytest.mark.parametrize("name", ["landing"])
+def test_the_shared_ledger_leaves_out_what_no_member_reads(spark, data_root, tmp_path, name):
+    D.run_dashboard(star_tables(spark, f"{data_root}/sf0.001"), name, str(tmp_path))
+    store = ResultStore(spark, str(tmp_path))
+    types = dict(spark.read.parquet(store.result_folder(store.latest()["run_id"], "_enriched")).dtypes)
+    assert "loaded_at" not in types and not set(types) & set(D.UNREAD[name])
+    assert types.get("sender_id") == types.get("receiver_id") == ("binary" if name == "landing" else None)
